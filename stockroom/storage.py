@@ -39,3 +39,11 @@ def source_tag(source: str) -> str:
 def job_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     """Folder for one job's output over one input folder."""
     return "/".join([storage_root(spark), "stockroom", job, source_tag(source), *parts])
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(storage_root(spark) + "/rdd-checkpoints")
+    return sc.getCheckpointDir()
