@@ -151,7 +151,11 @@ def period_totals(ledger: DataFrame, months: Sequence[Month]) -> DataFrame:
     """
     first = month_start(months[0])
     end = next_month_start(months[-1])
-    moves = reporting_entries(ledger, F.col("posting_date") < F.lit(end))
+    moves = reporting_entries(
+        ledger,
+        F.col("posting_date") < F.lit(end),
+        ["item_no", "posting_date", "entry_type", "document_type", "quantity"],
+    )
     period = F.when(F.col("posting_date") < F.lit(first), F.lit(_PRIOR)).otherwise(
         F.trunc("posting_date", "month")
     )

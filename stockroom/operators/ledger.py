@@ -35,16 +35,28 @@ LEDGER_COLUMNS = (
 QTY = "decimal(38,2)"
 
 
-def distinct_entries(ledger: DataFrame, where: Column | None = None) -> DataFrame:
-    """One row per ``entry_no`` among the ledger rows passing ``where``."""
+def distinct_entries(
+    ledger: DataFrame, where: Column | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per ``entry_no`` among the ledger rows passing ``where``, with ``columns``.
+
+    Copies of an entry are identical rows, so de-duplicating the projected
+    rows is the same as keeping one row per entry number. Grouping on the
+    row itself plans as a hash aggregate with map-side de-duplication;
+    keeping "any row per entry number" instead would need a sort-based
+    aggregate over the whole ledger.
+    """
     rows = ledger if where is None else ledger.filter(where)
-    return rows.dropDuplicates(["entry_no"])
+    cols = list(dict.fromkeys(["entry_no", *(columns or ledger.columns)]))
+    return rows.select(*cols).dropDuplicates()
 
 
-def reporting_entries(ledger: DataFrame, where: Column | None = None) -> DataFrame:
+def reporting_entries(
+    ledger: DataFrame, where: Column | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Distinct entries at reporting locations (stores, online, WH31, WH11)."""
     cond = is_reporting_location("location_code")
-    return distinct_entries(ledger, cond if where is None else cond & where)
+    return distinct_entries(ledger, cond if where is None else cond & where, columns)
 
 
 def reporting_locations(ledger: DataFrame) -> DataFrame:
@@ -58,9 +70,10 @@ def reporting_locations(ledger: DataFrame) -> DataFrame:
 
 def negative_balances(ledger: DataFrame) -> DataFrame:
     """Item × variant × location combinations whose all-time balance is below zero."""
-    moves = distinct_entries(ledger, F.col("location_code").isNotNull())
+    keys = ["item_no", "variant_code", "location_code"]
+    moves = distinct_entries(ledger, F.col("location_code").isNotNull(), [*keys, "quantity"])
     return (
-        moves.groupBy("item_no", "variant_code", "location_code")
+        moves.groupBy(*keys)
         .agg(F.sum("quantity").cast(QTY).alias("quantity"))
         .filter(F.col("quantity") < 0)
     )
@@ -68,7 +81,9 @@ def negative_balances(ledger: DataFrame) -> DataFrame:
 
 def movement_by_location(ledger: DataFrame) -> DataFrame:
     """Monthly quantity and entry count per location and movement kind."""
-    moves = distinct_entries(ledger)
+    moves = distinct_entries(
+        ledger, columns=["location_code", "posting_date", "entry_type", "document_type", "quantity"]
+    )
     return (
         moves.groupBy(
             "location_code",
@@ -82,7 +97,7 @@ def movement_by_location(ledger: DataFrame) -> DataFrame:
 
 def late_entries(ledger: DataFrame, grace_days: int = 7) -> DataFrame:
     """Per posting month: entries, those written more than ``grace_days`` late, their quantity."""
-    moves = distinct_entries(ledger).withColumn(
+    moves = distinct_entries(ledger, columns=["posting_date", "entry_timestamp", "quantity"]).withColumn(
         "delay", F.datediff(F.to_date("entry_timestamp"), F.col("posting_date"))
     )
     late = F.col("delay") > grace_days
@@ -106,7 +121,9 @@ def dead_stock(
     sale date looks at every sale row, whenever posted.
     """
     start, end = window
-    moves = reporting_entries(ledger)
+    moves = reporting_entries(
+        ledger, columns=["item_no", "posting_date", "entry_type", "document_type", "quantity"]
+    )
     sale = is_sale()
     return (
         moves.groupBy("item_no")
@@ -144,7 +161,8 @@ def first_receipt_check(item: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def item_balances(ledger: DataFrame) -> DataFrame:
     """All-time balance per item at reporting locations."""
-    return reporting_entries(ledger).groupBy("item_no").agg(F.sum("quantity").alias("balance"))
+    moves = reporting_entries(ledger, columns=["item_no", "quantity"])
+    return moves.groupBy("item_no").agg(F.sum("quantity").alias("balance"))
 
 
 def collection_stock(item: DataFrame, ledger: DataFrame) -> DataFrame:

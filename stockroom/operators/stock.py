@@ -48,7 +48,7 @@ def stock_on_hand(
         cond = cond & in_list("item_no", items, strip)
     if variants is not None:
         cond = cond & in_list("variant_code", variants, strip)
-    moves = distinct_entries(ledger, cond)
+    moves = distinct_entries(ledger, cond, ["item_no", "location_code", "variant_code", "sku", "quantity"])
     if isinstance(items, DataFrame):
         moves = moves.join(items.select("item_no").distinct(), "item_no", "left_semi")
     balances = moves.groupBy("item_no", "location_code", "variant_code", "sku").agg(

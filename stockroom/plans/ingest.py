@@ -27,7 +27,7 @@ def ingest_ledger(spark: SparkSession, data_dir: str, target: str | None = None)
     """
     (raw,) = tables(spark, data_dir, "item_ledger")
     base = target or job_path(spark, "ledger_ingest", data_dir)
-    rows = raw.select(*LEDGER_COLUMNS).dropDuplicates(["entry_no"])
+    rows = raw.select(*LEDGER_COLUMNS).dropDuplicates()
     clean, bad = split_valid(
         rows,
         [
@@ -92,7 +92,7 @@ def ingest_sales_documents(spark: SparkSession, data_dir: str, target: str | Non
     merge_partitions(spark, h_path, h_dated, ["document_no"], ["year", "month"])
     stored_h = spark.read.parquet(h_path).select("document_no", "year", "month")
 
-    lines = line.select(*LINE_COLUMNS).dropDuplicates(["document_no", "line_no"])
+    lines = line.select(*LINE_COLUMNS).dropDuplicates()
     placed = lines.join(stored_h, "document_no", "left")
     l_clean, l_bad = split_valid(placed, [("no_header", F.col("year").isNull())])
     write_quarantine(l_bad.select(*LINE_COLUMNS, "reason"), f"{base}/quarantine_lines")
