@@ -14,4 +14,4 @@ Subpackages:
 - ``streaming``: Structured Streaming versions of the ledger and revenue jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

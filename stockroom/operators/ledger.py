@@ -230,3 +230,34 @@ def stock_rollforward(
         )
         .withColumn("closing", (F.col("opening") + F.col("inflow") + F.col("outflow")).cast(QTY))
     )
+
+
+def weeks_of_cover(ledger: DataFrame, as_of: dt.date, weeks: int = 8) -> DataFrame:
+    """Stock on hand per item and reporting location against its recent weekly sales.
+
+    ``stock`` counts movements posted before ``as_of``; ``weekly_sales`` is the
+    sold quantity (sales rows, sign flipped) of the ``weeks`` weeks before
+    ``as_of`` divided by ``weeks``; ``weeks_of_cover`` = stock / weekly_sales,
+    NULL when nothing sold. Only positive stock is listed.
+    """
+    start = as_of - dt.timedelta(days=7 * weeks)
+    moves = reporting_entries(
+        ledger,
+        F.col("posting_date") < F.lit(as_of),
+        ["item_no", "location_code", "posting_date", "entry_type", "document_type", "quantity"],
+    )
+    recent_sale = is_sale() & (F.col("posting_date") >= F.lit(start))
+    g = moves.groupBy("item_no", "location_code").agg(
+        F.sum("quantity").cast(QTY).alias("stock"),
+        (-F.coalesce(F.sum(F.when(recent_sale, F.col("quantity"))), F.lit(0))).alias("_sold"),
+    )
+    weekly = F.col("_sold").cast("double") / F.lit(float(weeks))
+    return (
+        g.filter(F.col("stock") > 0)
+        .withColumn("weekly_sales", weekly)
+        .withColumn(
+            "weeks_of_cover",
+            F.when(F.col("weekly_sales") > 0, F.col("stock").cast("double") / F.col("weekly_sales")),
+        )
+        .drop("_sold")
+    )

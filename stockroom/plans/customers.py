@@ -144,3 +144,8 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active customers per order month."""
     (lines,) = tables(spark, data_dir, "web_order_line")
     return cu.monthly_active_customers(lines)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of web customers by first-order month, over non-returned orders."""
+    return cu.cohort_retention(_valid(spark, data_dir))

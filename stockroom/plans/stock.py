@@ -106,3 +106,11 @@ def ledger_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     """The first ``n`` distinct ledger entries by entry number."""
     (ledger,) = tables(spark, data_dir, "item_ledger")
     return led.smallest_entries(ledger, n)
+
+
+def weeks_of_cover(
+    spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 7, 1), weeks: int = 8
+) -> DataFrame:
+    """Weeks of stock cover per item and reporting location at ``as_of``."""
+    (ledger,) = tables(spark, data_dir, "item_ledger")
+    return led.weeks_of_cover(ledger, as_of, weeks)

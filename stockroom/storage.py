@@ -37,8 +37,14 @@ def source_tag(source: str) -> str:
 
 
 def job_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
-    """Folder for one job's output over one input folder."""
-    return "/".join([storage_root(spark), "stockroom", job, source_tag(source), *parts])
+    """Folder for one job's output over one input folder.
+
+    The library version is part of the path, so a resumed backfill or a
+    restarted stream only ever continues work written by the same release.
+    """
+    from stockroom import __version__
+
+    return "/".join([storage_root(spark), "stockroom", __version__, job, source_tag(source), *parts])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
