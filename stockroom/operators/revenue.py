@@ -94,7 +94,7 @@ def store_sales_lines(
         & (F.col("posting_date") <= F.col("p_end")),
         "inner",
     )
-    known = in_period.join(item.select("item_no").distinct(), "item_no", "left_semi")
+    known = in_period.join(item.select("item_no"), "item_no", "left_semi")
     s = sku.select(
         F.col("item_no").alias("variant_item_no"), F.col("variant_code").alias("variant"), "color", "size"
     )
@@ -274,7 +274,7 @@ def unposted_by_store(header: DataFrame, invoice: DataFrame, memo: DataFrame) ->
 def multi_posted_orders(header: DataFrame, invoice: DataFrame, memo: DataFrame) -> DataFrame:
     """Orders with two or more distinct posted documents by order number."""
     postings = order_postings(invoice, memo).filter(F.col("order_key").isNotNull())
-    docs = header.select(F.col("document_no").alias("order_key")).distinct()
+    docs = header.select(F.col("document_no").alias("order_key"))
     return (
         postings.join(docs, "order_key", "left_semi")
         .groupBy(F.col("order_key").alias("document_no"))
@@ -355,7 +355,7 @@ def distinct_items_by_store(header: DataFrame, line: DataFrame, relative_error:
 
 def size_mix_by_group(header: DataFrame, line: DataFrame, sku: DataFrame) -> DataFrame:
     """Each size's share of signed units sold within its product group."""
-    with_header = line.join(header.select("document_no").distinct(), "document_no", "left_semi")
+    with_header = line.join(header.select("document_no"), "document_no", "left_semi")
     s = sku.select("item_no", "variant_code", "product_group_code", "size")
     units = with_header.join(s, ["item_no", "variant_code"], "inner").groupBy("product_group_code", "size").agg(
         F.sum(signed("quantity")).cast(MONEY).alias("units")

@@ -50,7 +50,7 @@ def stock_on_hand(
         cond = cond & in_list("variant_code", variants, strip)
     moves = distinct_entries(ledger, cond, ["item_no", "location_code", "variant_code", "sku", "quantity"])
     if isinstance(items, DataFrame):
-        moves = moves.join(items.select("item_no").distinct(), "item_no", "left_semi")
+        moves = moves.join(items.select("item_no"), "item_no", "left_semi")
     balances = moves.groupBy("item_no", "location_code", "variant_code", "sku").agg(
         F.sum("quantity").alias("quantity")
     )
