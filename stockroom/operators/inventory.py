@@ -274,14 +274,20 @@ def monthly_inventory_wide(
     sku: DataFrame,
     ledger: DataFrame,
     months: Sequence[Month],
-    items: ListParam = None,
+    items: ListParam | DataFrame = None,
 ) -> DataFrame:
     """One row per aged item and month with all five measures as columns.
 
-    ``items`` optionally restricts the build to a list of item numbers; the
-    filter reaches both the item and the ledger scans.
+    ``items`` optionally restricts the build to a list of item numbers (the
+    filter reaches both the item and the ledger scans) or to the items of a
+    DataFrame with an ``item_no`` column (a semi-join trims the ledger before
+    its de-duplication shuffle).
     """
-    if items is not None:
+    if isinstance(items, DataFrame):
+        keep = items.select("item_no")
+        item = item.join(keep, "item_no", "left_semi")
+        ledger = ledger.join(keep, "item_no", "left_semi")
+    elif items is not None:
         item = item.filter(in_list("item_no", items))
         ledger = ledger.filter(in_list("item_no", items))
     aged = aged_items(item, months)
@@ -329,7 +335,7 @@ def monthly_inventory(
     sku: DataFrame,
     ledger: DataFrame,
     months: Sequence[Month],
-    items: ListParam = None,
+    items: ListParam | DataFrame = None,
 ) -> DataFrame:
     """The filled monthly stock table in long form (one row per item, month and measure)."""
     return unpivot_measures(monthly_inventory_wide(item, sku, ledger, months, items))
@@ -349,9 +355,7 @@ def inventory_age_report(
     kept; blank tokens are ignored. An item in two listed collections (or
     listing one collection twice) appears once per match; items in none drop.
     """
-    members = item.select("item_no", F.explode("collections").alias("collection")).filter(
-        in_list("collection", collections, "right")
-    )
+    members = collection_members(item, collections)
     rows = monthly.filter(
         in_list("category_code", categories, "right")
         & in_list("product_group_code", product_groups, "right")
@@ -373,6 +377,29 @@ def inventory_age_report(
     )
 
 
+def collection_members(item: DataFrame, collections: ListParam) -> DataFrame:
+    """(item_no, collection) for every listed collection in an item's list, repeats included."""
+    return item.select("item_no", F.explode("collections").alias("collection")).filter(
+        in_list("collection", collections, "right")
+    )
+
+
+def report_items(
+    item: DataFrame,
+    categories: ListParam,
+    product_groups: ListParam,
+    collections: ListParam,
+    genders: ListParam,
+) -> DataFrame:
+    """Items that can appear in the age report: matching category, group, gender and collection."""
+    candidates = item.filter(
+        in_list("category_code", categories, "right")
+        & in_list("product_group_code", product_groups, "right")
+        & in_list(_gender(), genders, "right")
+    )
+    return candidates.join(collection_members(item, collections).select("item_no"), "item_no", "left_semi")
+
+
 def item_history(monthly: DataFrame, item_no: str) -> DataFrame:
     """All rows of one item, by month and then first receipt (latest first)."""
     return monthly.filter(F.col("item_no") == item_no).orderBy(

@@ -250,7 +250,8 @@ def age_report(
     wanted = [m for m in months if m[0] == year and m[1] <= month]
     if not wanted:
         raise ValueError(f"no build month in {year} up to month {month}")
-    monthly = inv.monthly_inventory(item, sku, ledger, wanted)
+    keep = inv.report_items(item, categories, product_groups, collections, genders).select("item_no")
+    monthly = inv.monthly_inventory(item, sku, ledger, wanted, items=keep)
     return inv.inventory_age_report(monthly, item, categories, product_groups, collections, genders)
 
 
