@@ -66,3 +66,47 @@ def test_live_stock_survives_a_restart(spark, data_root):
     )
     assert partial > 0
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def _land(df, landing, name, part):
+    df.coalesce(1).write.parquet(f"{landing}/{part}")
+    for i, f in enumerate(sorted(glob.glob(f"{landing}/{part}/*.parquet"))):
+        os.link(f, f"{landing}/{name}-{part}-{i}.parquet")
+
+
+def test_deduplicated_ledger_restart_appends_each_entry_once(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    (ledger,) = tables(spark, src, "item_ledger")
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    first, rest = ledger.randomSplit([0.6, 0.4], seed=3)
+    _land(first, landing, "item_ledger", "a")
+    ledger_streams.deduplicated_ledger(spark, landing).count()
+    _land(rest.unionByName(first.limit(100)), landing, "item_ledger", "b")
+    out = ledger_streams.deduplicated_ledger(spark, landing)
+    nos = [r.entry_no for r in out.select("entry_no").collect()]
+    assert len(nos) == len(set(nos)) == ledger.select("entry_no").distinct().count()
+
+
+def test_live_revenue_restart_counts_repeated_lines_once(spark, data_root):
+    from stockroom.streaming import sales as sales_streams
+
+    src = os.path.join(data_root, "sf0.001")
+    header, line = tables(spark, src, "order_header", "order_line")
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    first, rest = line.randomSplit([0.5, 0.5], seed=11)
+    _land(first, landing, "order_line", "a")
+    sales_streams.live_revenue(spark, landing, header_dir=src).count()
+    _land(rest.unionByName(first.limit(40)), landing, "order_line", "b")
+    streamed = sorted(tuple(r) for r in sales_streams.live_revenue(spark, landing, header_dir=src).collect())
+    sign = F.when(F.upper("document_no").startswith("SR"), -1).otherwise(1)
+    batch = (
+        line.dropDuplicates(["document_no", "line_no"])
+        .join(header.select("document_no", "store_no", "posting_date"), "document_no")
+        .groupBy("store_no", "posting_date")
+        .agg(
+            F.sum(F.col("amount") * sign).cast("decimal(38,2)").alias("net_amount"),
+            F.sum(F.col("amount_including_vat") * sign).cast("decimal(38,2)").alias("gross_amount"),
+            F.count(F.lit(1)).alias("line_count"),
+        )
+    )
+    assert streamed == sorted(tuple(r) for r in batch.collect())
