@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stockroom.functions.ledger import is_reporting_location, is_sale, movement_kind
 
@@ -261,3 +262,58 @@ def weeks_of_cover(ledger: DataFrame, as_of: dt.date, weeks: int = 8) -> DataFra
         )
         .drop("_sold")
     )
+
+
+def season_sell_through(ledger: DataFrame, item: DataFrame) -> DataFrame:
+    """Cumulative sell-through of each season's stock per reporting location and month.
+
+    ``received`` is the month's purchase receipts plus inbound transfers,
+    ``sold`` the month's sales (sign flipped, returns not netted). The
+    ``*_to_date`` columns add up every month of the location and season so
+    far, and ``sell_through`` = sold_to_date / received_to_date (NULL while
+    nothing was received). One row per location, season and month with a
+    receipt or a sale; a NULL season is its own group.
+
+    Movements are summed per item, location and month before the item card is
+    joined, so the hot item reaches the join as a handful of monthly rows.
+    The running window spans one location's and season's months only.
+    """
+    inbound = ((F.col("entry_type") == 0) & (F.col("document_type") == 5)) | (
+        (F.col("entry_type") == 4) & (F.col("document_type") == 9) & (F.col("quantity") > 0)
+    )
+    moves = reporting_entries(
+        ledger,
+        inbound | is_sale(),
+        ["item_no", "location_code", "posting_date", "entry_type", "document_type", "quantity"],
+    )
+    monthly = moves.groupBy(
+        "item_no",
+        "location_code",
+        F.year("posting_date").alias("year"),
+        F.month("posting_date").alias("month"),
+    ).agg(
+        F.coalesce(F.sum(F.when(inbound, F.col("quantity"))), F.lit(0)).alias("received"),
+        (-F.coalesce(F.sum(F.when(is_sale(), F.col("quantity"))), F.lit(0))).alias("sold"),
+    )
+    seasons = item.groupBy("item_no").agg(F.max("season").alias("season"))
+    per_season = (
+        monthly.join(seasons, "item_no", "left")
+        .groupBy("location_code", "season", "year", "month")
+        .agg(F.sum("received").cast(QTY).alias("received"), F.sum("sold").cast(QTY).alias("sold"))
+    )
+    to_date = (
+        Window.partitionBy("location_code", "season")
+        .orderBy("year", "month")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        per_season.withColumn("received_to_date", F.sum("received").over(to_date).cast(QTY))
+        .withColumn("sold_to_date", F.sum("sold").over(to_date).cast(QTY))
+        .withColumn(
+            "sell_through",
+            F.when(
+                F.col("received_to_date") > 0,
+                F.col("sold_to_date").cast("double") / F.col("received_to_date").cast("double"),
+            ),
+        )
+    )

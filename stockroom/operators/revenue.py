@@ -367,3 +367,48 @@ def size_mix_by_group(header: DataFrame, line: DataFrame, sku: DataFrame) -> Dat
 def numeric_external_numbers(memo: DataFrame) -> DataFrame:
     """Whether each credit memo's external document number reads as a number."""
     return memo.select("posted_no", is_numeric("external_document_no").alias("is_numeric"))
+
+
+def abc_item_classes(
+    header: DataFrame, line: DataFrame, a_share: float = 0.80, b_share: float = 0.95
+) -> DataFrame:
+    """Pareto classes of each store's items by signed net revenue.
+
+    Items with positive net revenue are ranked from the largest down (ties by
+    item number); an item is class ``A`` while the revenue of the items ranked
+    before it is below ``a_share`` of the store's positive total, ``B`` below
+    ``b_share``, ``C`` otherwise. Items whose returns cancel or exceed their
+    sales are ``C`` with NULL shares. The comparison is done in decimals, so
+    the class never depends on rounding.
+
+    The window runs over the per-item totals of one store, so its partition
+    is bounded by the store's distinct items, not by the number of lines.
+    """
+    per_item = header_lines(header, line).groupBy("store_no", "item_no").agg(
+        F.sum(signed("amount")).cast(MONEY).alias("net_amount")
+    )
+    positive = F.when(F.col("net_amount") > 0, F.col("net_amount"))
+    order = [F.col("net_amount").desc_nulls_last(), F.col("item_no").asc_nulls_first()]
+    ranked = Window.partitionBy("store_no").orderBy(*order)
+    running = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_totals = (
+        per_item.withColumn("rank", F.row_number().over(ranked).cast("int"))
+        .withColumn("_total", F.sum(positive).over(Window.partitionBy("store_no")))
+        .withColumn("_through", F.sum(positive).over(running))
+    )
+    before = F.col("_through") - F.col("net_amount")
+    is_pos = F.col("net_amount") > 0
+    cls = (
+        F.when(is_pos & (before < F.col("_total") * F.lit(str(a_share)).cast("decimal(9,6)")), "A")
+        .when(is_pos & (before < F.col("_total") * F.lit(str(b_share)).cast("decimal(9,6)")), "B")
+        .otherwise("C")
+    )
+    return with_totals.select(
+        "store_no",
+        "item_no",
+        "net_amount",
+        "rank",
+        F.when(is_pos, F.col("net_amount").cast("double") / F.col("_total").cast("double")).alias("revenue_share"),
+        F.when(is_pos, F.col("_through").cast("double") / F.col("_total").cast("double")).alias("cumulative_share"),
+        cls.alias("abc_class"),
+    )

@@ -138,3 +138,9 @@ def size_mix_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size shares of units sold within each product group."""
     header, line, sku = tables(spark, data_dir, "order_header", "order_line", "sku_card")
     return rv.size_mix_by_group(header, line, sku)
+
+
+def abc_item_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pareto (A/B/C) classes of each store's items by net revenue."""
+    header, line = tables(spark, data_dir, "order_header", "order_line")
+    return rv.abc_item_classes(header, line)

@@ -114,3 +114,9 @@ def weeks_of_cover(
     """Weeks of stock cover per item and reporting location at ``as_of``."""
     (ledger,) = tables(spark, data_dir, "item_ledger")
     return led.weeks_of_cover(ledger, as_of, weeks)
+
+
+def season_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative sell-through per reporting location, season and month."""
+    ledger, item = tables(spark, data_dir, "item_ledger", "item_card")
+    return led.season_sell_through(ledger, item)

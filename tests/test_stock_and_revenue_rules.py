@@ -125,3 +125,70 @@ def test_store_period_bounds(spark):
     sku = frame(spark, "sku_card", [{"sku": "I-V", "item_no": "I", "variant_code": "V", "product_group_code": "T"}])
     got = sorted(r.document_no for r in rv.store_sales_lines(header, line, store, item, sku).collect())
     assert got == ["SO1", "SO4", "SO4"]
+
+
+def test_abc_classes_boundaries_ties_and_returns(spark):
+    def head(doc, store):
+        return {"document_no": doc, "store_no": store, "location_code": "R1", "posting_date": d("2024-01-02")}
+
+    def ln(doc, no, item, amount):
+        return {"document_no": doc, "line_no": no, "item_no": item, "variant_code": "A",
+                "quantity": Decimal("1"), "amount": Decimal(amount)}
+
+    header = frame(spark, "order_header", [head("SO1", "S1"), head("SR1", "S1"), head("SO2", "S2")])
+    line = frame(spark, "order_line", [
+        # S1: positive total 100; P holds exactly 80 so Q starts at the A limit and is B.
+        ln("SO1", 10000, "P", "80"), ln("SO1", 20000, "Q", "15"),
+        ln("SO1", 30000, "R", "5"), ln("SO1", 40000, "T", "5"), ln("SR1", 10000, "T", "5"),
+        ln("SO1", 50000, "U", "2"), ln("SR1", 20000, "U", "4"),
+        # S2: two tied items; the smaller item number ranks first and both stay A.
+        ln("SO2", 10000, "Y", "50"), ln("SO2", 20000, "X", "50"),
+        # a line whose header is missing is not reported
+        ln("SO9", 10000, "P", "999"),
+    ])
+    got = {(r.store_no, r.item_no): (r.rank, r.abc_class, r.revenue_share, r.cumulative_share)
+           for r in rv.abc_item_classes(header, line).collect()}
+    assert got == {
+        ("S1", "P"): (1, "A", 0.8, 0.8),
+        ("S1", "Q"): (2, "B", 0.15, 0.95),
+        ("S1", "R"): (3, "C", 0.05, 1.0),
+        ("S1", "T"): (4, "C", None, None),
+        ("S1", "U"): (5, "C", None, None),
+        ("S2", "X"): (1, "A", 0.5, 0.5),
+        ("S2", "Y"): (2, "A", 0.5, 1.0),
+    }
+
+
+def test_season_sell_through_accumulates_per_location_and_season(spark):
+    from stockroom.operators.ledger import season_sell_through
+
+    def move(i, item, loc, day, et, dt_, qty):
+        return {"entry_no": i, "item_no": item, "location_code": loc, "posting_date": d(day),
+                "entry_type": et, "document_type": dt_, "quantity": Decimal(qty)}
+
+    ledger = frame(spark, "item_ledger", [
+        move(1, "I1", "R001", "2024-01-05", 0, 5, "10"),
+        move(1, "I1", "R001", "2024-01-05", 0, 5, "10"),   # exported twice, counted once
+        move(2, "I1", "R001", "2024-01-20", 1, 0, "-3"),
+        move(3, "I2", "R001", "2024-02-03", 4, 9, "10"),   # inbound transfer
+        move(4, "I2", "R001", "2024-02-04", 4, 9, "-4"),   # outbound transfer is not a receipt
+        move(5, "I2", "R001", "2024-03-10", 1, 1, "-6"),
+        move(6, "I2", "R001", "2024-03-11", 1, 3, "2"),    # a return is not netted
+        move(7, "I1", "R005L", "2024-01-05", 0, 5, "7"),   # consignment location does not count
+        move(8, "I3", "WH31", "2024-01-07", 1, 0, "-1"),   # sold before anything was received
+    ])
+    item = frame(spark, "item_card", [
+        {"item_no": "I1", "season": "SS24"}, {"item_no": "I2", "season": "SS24"},
+        {"item_no": "I3", "season": None},
+    ])
+    got = sorted(
+        (r.location_code, r.season, r.month, r.received, r.sold, r.received_to_date, r.sold_to_date, r.sell_through)
+        for r in season_sell_through(ledger, item).collect()
+    )
+    q = Decimal
+    assert got == [
+        ("R001", "SS24", 1, q("10.00"), q("3.00"), q("10.00"), q("3.00"), 0.3),
+        ("R001", "SS24", 2, q("10.00"), q("0.00"), q("20.00"), q("3.00"), 0.15),
+        ("R001", "SS24", 3, q("0.00"), q("6.00"), q("20.00"), q("9.00"), 0.45),
+        ("WH31", None, 1, q("0.00"), q("1.00"), q("0.00"), q("1.00"), None),
+    ]
