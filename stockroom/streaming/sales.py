@@ -11,7 +11,7 @@ from stockroom.operators import customers as cu
 from stockroom.operators.revenue import signed
 from stockroom.sources.tables import read_table
 from stockroom.storage import job_path
-from stockroom.streaming.common import keyed_upsert, read_keyed, run_to_end, stream_table
+from stockroom.streaming.common import compact_keyed, keyed_upsert, read_keyed, run_to_end, stream_table
 
 STATE_VERSION = "v1"
 
@@ -22,13 +22,18 @@ def _paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
 
 
 def live_revenue(
-    spark: SparkSession, source_dir: str, header_dir: str | None = None, pattern: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    header_dir: str | None = None,
+    pattern: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Net and gross revenue per store and posting date from streamed order lines.
 
     Lines are joined to the static header table (a stream–static join, so
     no join state); a repeated (document, line) counts once; returns are
-    subtracted.
+    subtracted. ``compact`` snapshots the result table after the run so that
+    later reads start from the snapshot instead of every micro-batch.
     """
     table, checkpoint = _paths(spark, "live_revenue", source_dir)
     header = read_table(spark, header_dir or source_dir, "order_header").select(
@@ -54,11 +59,18 @@ def live_revenue(
     )
     run_to_end(query)
     ddl = "store_no string, posting_date date, net_amount decimal(38,2), gross_amount decimal(38,2), line_count bigint"
+    if compact:
+        compact_keyed(spark, table, keys, (*keys, "net_amount", "gross_amount", "line_count"), ddl)
     return read_keyed(spark, table, keys, (*keys, "net_amount", "gross_amount", "line_count"), ddl)
 
 
-def streamed_order_totals(spark: SparkSession, source_dir: str, pattern: str | None = None) -> DataFrame:
-    """Order totals kept current from streamed web order lines (a repeated row id counts once)."""
+def streamed_order_totals(
+    spark: SparkSession, source_dir: str, pattern: str | None = None, compact: bool = False
+) -> DataFrame:
+    """Order totals kept current from streamed web order lines (a repeated row id counts once).
+
+    ``compact`` snapshots the totals table after the run, as in :func:`live_revenue`.
+    """
     table, checkpoint = _paths(spark, "web_order_totals", source_dir)
     keys = ("order_id", "order_date", "customer_id")
     lines = stream_table(spark, source_dir, "web_order_line", pattern).dropDuplicates(["row_id"])
@@ -72,6 +84,8 @@ def streamed_order_totals(spark: SparkSession, source_dir: str, pattern: str | N
     )
     run_to_end(query)
     ddl = "order_id string, order_date timestamp_ntz, customer_id string, sales double"
+    if compact:
+        compact_keyed(spark, table, keys, (*keys, "sales"), ddl)
     return read_keyed(spark, table, keys, (*keys, "sales"), ddl)
 
 

@@ -110,3 +110,53 @@ def test_live_revenue_restart_counts_repeated_lines_once(spark, data_root):
         )
     )
     assert streamed == sorted(tuple(r) for r in batch.collect())
+
+
+def test_compacted_keyed_table_reads_the_same(spark):
+    from stockroom.streaming.common import compact_keyed, keyed_upsert, latest_snapshot, read_keyed
+
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-", dir="/tmp"), "table")
+    ddl = "k string, v int"
+    write = keyed_upsert(path)
+
+    def batch(rows, batch_id):
+        write(spark.createDataFrame(rows, ddl), batch_id)
+
+    def current():
+        return sorted(read_keyed(spark, path, ["k"], ["k", "v"], ddl).collect(), key=str)
+
+    assert compact_keyed(spark, path, ["k"], ["k", "v"], ddl) is None
+    batch([("a", 1), (None, 2)], 0)
+    batch([("a", 3)], 1)
+    assert compact_keyed(spark, path, ["k"], ["k", "v"], ddl) == 1
+    assert current() == sorted([("a", 3), (None, 2)], key=str)
+    batch([(None, 5), ("b", 7)], 2)
+    batch([("a", 3)], 1)  # a replayed batch rewrites its own folder
+    assert current() == sorted([("a", 3), (None, 5), ("b", 7)], key=str)
+    assert compact_keyed(spark, path, ["k"], ["k", "v"], ddl) == 2
+    assert compact_keyed(spark, path, ["k"], ["k", "v"], ddl) == 2
+    assert latest_snapshot(spark, path) == 2
+    assert current() == sorted([("a", 3), (None, 5), ("b", 7)], key=str)
+    snapshot = spark.read.parquet(f"{path}_snapshots/upto=2")
+    assert sorted(snapshot.collect(), key=str) == current()
+
+
+def test_live_stock_compacted_between_runs_matches_the_batch_balance(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    (ledger,) = tables(spark, src, "item_ledger")
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    first, rest = ledger.randomSplit([0.5, 0.5], seed=5)
+    _land(first, landing, "item_ledger", "a")
+    ledger_streams.live_stock(spark, landing, compact=True).count()
+    _land(rest.unionByName(first.limit(30)), landing, "item_ledger", "b")
+    streamed = ledger_streams.live_stock(spark, landing)
+    batch = (
+        ledger.dropDuplicates(["entry_no"])
+        .groupBy("item_no", "variant_code", "location_code")
+        .agg(F.sum("quantity").cast("decimal(38,2)").alias("quantity"))
+        .filter(F.col("quantity") != 0)
+    )
+    expected = sorted(map(tuple, batch.collect()), key=str)
+    assert sorted(map(tuple, streamed.collect()), key=str) == expected
+    again = ledger_streams.live_stock(spark, landing, compact=True)
+    assert sorted(map(tuple, again.collect()), key=str) == expected
