@@ -317,3 +317,49 @@ def season_sell_through(ledger: DataFrame, item: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def category_stock_turnover(ledger: DataFrame, item: DataFrame, months: Sequence[tuple[int, int]]) -> DataFrame:
+    """Units sold per item category and month against the month's average stock.
+
+    Stock is taken at reporting locations as in :func:`stock_rollforward`
+    (items with any movement posted before the month's end); ``units_sold``
+    is the month's sales with the sign flipped; ``turnover`` = units_sold /
+    ((opening_stock + closing_stock) / 2), NULL unless that average is
+    positive. An item's category comes from its item card; items without a
+    card or category form the NULL group.
+
+    Categories are attached to the per-item monthly totals, never to ledger
+    rows, so the join and the final grouping are bounded by items × months.
+    """
+    from stockroom.operators.inventory import monthly_movements
+
+    zero = F.lit(0).cast(QTY)
+    per_item = (
+        monthly_movements(ledger, months)
+        .filter((F.col("n_before") + F.col("n_in")) > 0)
+        .select(
+            "item_no",
+            "year",
+            "month",
+            F.coalesce("opening", zero).alias("opening"),
+            (F.coalesce("opening", zero) + F.coalesce("inflow", zero) + F.coalesce("outflow", zero)).alias("closing"),
+            (-F.coalesce("sales", zero)).alias("sold"),
+        )
+    )
+    categories = item.groupBy("item_no").agg(F.max("category_code").alias("category_code"))
+    g = (
+        per_item.join(categories, "item_no", "left")
+        .groupBy("category_code", "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.sum("sold").cast(QTY).alias("units_sold"),
+            F.sum("opening").cast(QTY).alias("opening_stock"),
+            F.sum("closing").cast(QTY).alias("closing_stock"),
+        )
+    )
+    stock_sum = F.col("opening_stock") + F.col("closing_stock")
+    return g.withColumn(
+        "turnover",
+        F.when(stock_sum > 0, F.col("units_sold").cast("double") / (stock_sum.cast("double") / 2)),
+    )

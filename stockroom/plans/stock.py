@@ -120,3 +120,11 @@ def season_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative sell-through per reporting location, season and month."""
     ledger, item = tables(spark, data_dir, "item_ledger", "item_card")
     return led.season_sell_through(ledger, item)
+
+
+def category_stock_turnover(
+    spark: SparkSession, data_dir: str, months: Sequence[Month] = month_list((2024, 1), (2024, 6))
+) -> DataFrame:
+    """Monthly units sold against average stock per item category, for the first half of 2024."""
+    ledger, item = tables(spark, data_dir, "item_ledger", "item_card")
+    return led.category_stock_turnover(ledger, item, months)

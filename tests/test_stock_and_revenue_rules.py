@@ -192,3 +192,33 @@ def test_season_sell_through_accumulates_per_location_and_season(spark):
         ("R001", "SS24", 3, q("0.00"), q("6.00"), q("20.00"), q("9.00"), 0.45),
         ("WH31", None, 1, q("0.00"), q("1.00"), q("0.00"), q("1.00"), None),
     ]
+
+
+def test_category_turnover_uses_average_stock_and_keeps_cardless_items(spark):
+    from stockroom.operators.ledger import category_stock_turnover
+
+    def move(i, item, day, et, dt_, qty):
+        return {"entry_no": i, "item_no": item, "location_code": "R001", "posting_date": d(day),
+                "entry_type": et, "document_type": dt_, "quantity": Decimal(qty)}
+
+    ledger = frame(spark, "item_ledger", [
+        move(1, "I1", "2023-12-20", 0, 5, "10"),
+        move(2, "I1", "2024-01-10", 1, 0, "-4"),
+        move(3, "I1", "2024-01-11", 3, 0, "-2"),   # a negative adjustment lowers stock but is no sale
+        move(4, "I2", "2024-01-15", 0, 5, "6"),
+        move(5, "I9", "2024-01-03", 1, 1, "-1"),   # no item card, never received
+    ])
+    item = frame(spark, "item_card", [
+        {"item_no": "I1", "category_code": "10TOP"}, {"item_no": "I2", "category_code": "10TOP"},
+    ])
+    got = sorted(
+        (r.category_code or "", r.month, r.items, r.units_sold, r.opening_stock, r.closing_stock, r.turnover)
+        for r in category_stock_turnover(ledger, item, [(2024, 1), (2024, 2)]).collect()
+    )
+    q = Decimal
+    assert got == [
+        ("", 1, 1, q("1.00"), q("0.00"), q("-1.00"), None),
+        ("", 2, 1, q("0.00"), q("-1.00"), q("-1.00"), None),
+        ("10TOP", 1, 2, q("4.00"), q("10.00"), q("10.00"), 0.4),
+        ("10TOP", 2, 2, q("0.00"), q("10.00"), q("10.00"), 0.0),
+    ]
