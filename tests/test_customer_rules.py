@@ -182,3 +182,45 @@ def test_approx_monthly_customers_close_to_exact(spark, sf001):
     assert exact.keys() == approx.keys()
     for k, n in exact.items():
         assert abs(approx[k] - n) <= max(1, 0.02 * n)
+
+
+def test_playbook_attaches_once_per_labelled_customer(spark, sf001):
+    from stockroom.operators import customers as cu
+    from stockroom.plans import customers as jobs
+
+    labelled = jobs.rfm_segmentation(spark, sf001).filter(F.col("segment").isNotNull())
+    out = jobs.segment_playbook(spark, sf001)
+    assert sorted(map(tuple, out.select(*labelled.columns).collect()), key=str) == sorted(
+        map(tuple, labelled.collect()), key=str
+    )
+    known = {name.strip().lower() for name, _, _ in cu.PLAYBOOK}
+    for r in out.select("segment", "characteristics", "recommendation").distinct().collect():
+        if r.segment.strip().lower() in known:
+            assert r.characteristics and r.recommendation
+        else:
+            assert r.characteristics is None and r.recommendation is None
+
+    customers = spark.createDataFrame(
+        [("c1", " champions "), ("c2", None), ("c3", "Not In Playbook")], "customer_id string, segment string"
+    )
+    got = {r.customer_id: r.characteristics for r in cu.attach_playbook(customers, cu.playbook_frame(spark)).collect()}
+    assert set(got) == {"c1", "c3"}
+    assert got["c1"] == dict((n, c) for n, c, _ in cu.PLAYBOOK)["Champions"]
+    assert got["c3"] is None
+
+
+def test_approx_distinct_items_by_store_close_to_exact(spark, sf001):
+    from stockroom.plans import revenue as jobs
+    from stockroom.plans.common import tables
+
+    header, line = tables(spark, sf001, "order_header", "order_line")
+    exact = {
+        (r.store_no, r.year, r.month): r.n
+        for r in line.join(header.select("document_no", "store_no", "posting_date"), "document_no")
+        .groupBy("store_no", F.year("posting_date").alias("year"), F.month("posting_date").alias("month"))
+        .agg(F.countDistinct("item_no").alias("n")).collect()
+    }
+    approx = {(r.store_no, r.year, r.month): r.items for r in jobs.approx_distinct_items_by_store(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= max(1, 0.03 * n)
