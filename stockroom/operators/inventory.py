@@ -426,3 +426,54 @@ def sell_through_by_age_class(wide: DataFrame) -> DataFrame:
         "sell_through",
         F.when(F.col("opening") > 0, F.col("sold").cast("double") / F.col("opening").cast("double")),
     )
+
+
+def aged_stock_by_location(ledger: DataFrame, item: DataFrame, months: Sequence[Month]) -> DataFrame:
+    """Opening stock per reporting location, month and item age class.
+
+    ``opening_qty`` sums, over the aged items (as in the monthly stock table),
+    each item's quantity at the location posted before the month's first day;
+    ``items_in_stock`` counts the items whose opening quantity there is not
+    zero. Only items with a movement at the location before the month count.
+
+    Movements are summed per item, location and period (before the first
+    month, then each month) with partial aggregation; each item-location
+    pair's few periods are gathered into an array, so every month's opening
+    is an array sum without a join against the month list.
+    """
+    first = month_start(months[0])
+    last = month_start(months[-1])
+    moves = reporting_entries(
+        ledger, F.col("posting_date") < F.lit(last), ["item_no", "location_code", "posting_date", "quantity"]
+    )
+    period = F.when(F.col("posting_date") < F.lit(first), F.lit(_PRIOR)).otherwise(
+        F.trunc("posting_date", "month")
+    )
+    pairs = (
+        moves.groupBy("item_no", "location_code", period.alias("period"))
+        .agg(F.sum("quantity").cast(QTY).alias("net"))
+        .groupBy("item_no", "location_code")
+        .agg(F.collect_list(F.struct("period", "net")).alias("periods"))
+    )
+    start = F.col("m.start")
+    before = F.filter("periods", lambda p: p["period"] < start)
+    openings = (
+        pairs.select("item_no", "location_code", "periods", F.explode(_months_array(months)).alias("m"))
+        .filter(F.size(before) > 0)
+        .select(
+            "item_no",
+            "location_code",
+            F.col("m.year").alias("year"),
+            F.col("m.month").alias("month"),
+            F.aggregate(before, F.lit(0).cast(QTY), lambda acc, p: (acc + p["net"]).cast(QTY)).alias("opening"),
+        )
+    )
+    aged = aged_items(item, months).select("item_no", "year", "month", "item_age")
+    return (
+        openings.join(aged, ["item_no", "year", "month"], "inner")
+        .groupBy("location_code", "year", "month", "item_age")
+        .agg(
+            F.count(F.when(F.col("opening") != 0, 1)).alias("items_in_stock"),
+            F.sum("opening").cast(QTY).alias("opening_qty"),
+        )
+    )

@@ -278,3 +278,11 @@ def sell_through(spark: SparkSession, data_dir: str, months: Sequence[Month] = B
     item, sku, ledger = _inputs(spark, data_dir)
     return inv.sell_through_by_age_class(inv.monthly_inventory_wide(item, sku, ledger, months))
 
+
+
+def aged_stock_by_location(
+    spark: SparkSession, data_dir: str, months: Sequence[Month] = BUILD_MONTHS
+) -> DataFrame:
+    """Opening stock per reporting location, month and item age class."""
+    item, ledger = tables(spark, data_dir, "item_card", "item_ledger")
+    return inv.aged_stock_by_location(ledger, item, months)

@@ -132,3 +132,33 @@ def test_multi_month_build_equals_single_month_builds(spark, sf001):
         apart = one if apart is None else apart.unionByName(one)
     assert together.exceptAll(apart).count() == 0
     assert apart.exceptAll(together).count() == 0
+
+
+def test_aged_stock_by_location_counts_openings_per_location(spark):
+    def move(i, item, loc, day, qty):
+        return {"entry_no": i, "item_no": item, "location_code": loc, "posting_date": d(day),
+                "entry_type": 0, "document_type": 5, "quantity": Decimal(qty)}
+
+    ledger = frame(spark, "item_ledger", [
+        move(1, "10A", "R001", "2023-12-01", "5"),
+        move(1, "10A", "R001", "2023-12-01", "5"),   # exported twice, counted once
+        move(2, "10A", "R001", "2024-01-15", "-5"),  # R001 is empty from February
+        move(3, "10A", "WH12", "2023-12-01", "9"),   # not a reporting location
+        move(4, "20L", "ONLINE", "2024-01-20", "2"), # legacy item number, first stock in February
+        move(5, "10N", "R002", "2023-11-01", "1"),   # received after the month starts: no age class
+    ])
+    item = frame(spark, "item_card", [
+        {"item_no": "10A", "category_code": "10TOP", "first_receipt_date": dt.date(2023, 11, 20)},
+        {"item_no": "20L", "category_code": "10TOP", "first_receipt_date": dt.date(2020, 1, 1)},
+        {"item_no": "10N", "category_code": "10TOP", "first_receipt_date": dt.date(2024, 3, 1)},
+    ])
+    got = sorted(
+        (r.location_code, r.month, r.item_age, r.items_in_stock, r.opening_qty)
+        for r in inv.aged_stock_by_location(ledger, item, [(2024, 1), (2024, 2)]).collect()
+    )
+    young, legacy = AGE_LABELS[5], AGE_LABELS[0]
+    assert got == [
+        ("ONLINE", 2, legacy, 1, Decimal("2.00")),
+        ("R001", 1, young, 1, Decimal("5.00")),
+        ("R001", 2, young, 0, Decimal("0.00")),
+    ]
