@@ -369,6 +369,28 @@ def numeric_external_numbers(memo: DataFrame) -> DataFrame:
     return memo.select("posted_no", is_numeric("external_document_no").alias("is_numeric"))
 
 
+# Width of the value buckets that split each store's item ranking: 20 per power of ten.
+BUCKETS_PER_DECADE = 20
+
+
+def _rank_bucket(net: Column) -> Column:
+    """A coarse bucket that never decreases along the ranking order (net descending, NULL last).
+
+    Positive amounts are bucketed by the logarithm of their size, larger
+    amounts first; zero, then losses (smaller first), then NULL follow. Equal
+    amounts always share a bucket, and monotone rounding of the logarithm can
+    only merge neighbouring buckets, never reorder them.
+    """
+    size = F.floor(F.log10(F.abs(net).cast("double")) * BUCKETS_PER_DECADE)
+    return (
+        F.when(net > 0, -size)
+        .when(net == 0, F.lit(10_000))
+        .when(net < 0, F.lit(20_000) + size)
+        .otherwise(F.lit(40_000))
+        .cast("int")
+    )
+
+
 def abc_item_classes(
     header: DataFrame, line: DataFrame, a_share: float = 0.80, b_share: float = 0.95
 ) -> DataFrame:
@@ -381,20 +403,39 @@ def abc_item_classes(
     sales are ``C`` with NULL shares. The comparison is done in decimals, so
     the class never depends on rounding.
 
-    The window runs over the per-item totals of one store, so its partition
-    is bounded by the store's distinct items, not by the number of lines.
+    The running totals are a two-level prefix sum, so no task holds a whole
+    store: items are grouped into value buckets that follow the ranking
+    order, the per-store offsets of each bucket come from a window over the
+    bucket totals (at most a few thousand rows per store), and only the items
+    inside one bucket are ranked together.
     """
     per_item = header_lines(header, line).groupBy("store_no", "item_no").agg(
         F.sum(signed("amount")).cast(MONEY).alias("net_amount")
-    )
+    ).withColumn("_bucket", _rank_bucket(F.col("net_amount")))
+    zero = F.lit(0).cast(MONEY)
     positive = F.when(F.col("net_amount") > 0, F.col("net_amount"))
+
+    buckets = per_item.groupBy(F.col("store_no").alias("_store"), "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum(positive), zero).alias("_pos")
+    )
+    along = Window.partitionBy("_store").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = buckets.select(
+        "_store",
+        "_bucket",
+        (F.sum("_n").over(along) - F.col("_n")).alias("_rank_before"),
+        (F.sum("_pos").over(along) - F.col("_pos")).cast(MONEY).alias("_sum_before"),
+        F.sum("_pos").over(Window.partitionBy("_store")).cast(MONEY).alias("_total"),
+    )
+    same_bucket = F.col("store_no").eqNullSafe(F.col("_store")) & (per_item["_bucket"] == offsets["_bucket"])
+    placed = per_item.join(offsets, same_bucket, "inner").drop(offsets["_bucket"])
+
     order = [F.col("net_amount").desc_nulls_last(), F.col("item_no").asc_nulls_first()]
-    ranked = Window.partitionBy("store_no").orderBy(*order)
-    running = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy("store_no", "_bucket").orderBy(*order)
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_totals = (
-        per_item.withColumn("rank", F.row_number().over(ranked).cast("int"))
-        .withColumn("_total", F.sum(positive).over(Window.partitionBy("store_no")))
-        .withColumn("_through", F.sum(positive).over(running))
+        placed.withColumn("rank", (F.col("_rank_before") + F.row_number().over(inside)).cast("int"))
+        .withColumn("_through", (F.col("_sum_before") + F.sum(positive).over(running)).cast(MONEY))
+        .withColumn("_total", F.when(F.col("_total") > 0, F.col("_total")))
     )
     before = F.col("_through") - F.col("net_amount")
     is_pos = F.col("net_amount") > 0

@@ -222,3 +222,47 @@ def test_category_turnover_uses_average_stock_and_keeps_cardless_items(spark):
         ("10TOP", 1, 2, q("4.00"), q("10.00"), q("10.00"), 0.4),
         ("10TOP", 2, 2, q("0.00"), q("10.00"), q("10.00"), 0.0),
     ]
+
+
+def test_abc_classes_match_a_plain_sort_across_many_buckets(spark):
+    import random
+
+    rnd = random.Random(17)
+    headers, lines = [], []
+    for s in ("S1", "S2", None):
+        for k in range(3):
+            doc = f"{'SR' if k == 2 else 'SO'}{s}{k}"
+            headers.append({"document_no": doc, "store_no": s, "location_code": "R1", "posting_date": d("2024-01-02")})
+            for n in range(120):
+                item = None if n == 0 else f"I{rnd.randrange(60):02d}"
+                amount = rnd.choice(["5", "5", "0", "1", "999", "123456", "0.01", "40000000"]) if n % 7 else None
+                lines.append({"document_no": doc, "line_no": n, "item_no": item, "variant_code": "A",
+                              "quantity": Decimal("1"), "amount": None if amount is None else Decimal(amount)})
+    header = frame(spark, "order_header", headers)
+    line = frame(spark, "order_line", lines)
+
+    nets = {}
+    for r in lines:
+        store = next(h["store_no"] for h in headers if h["document_no"] == r["document_no"])
+        sign = -1 if r["document_no"].startswith("SR") else 1
+        key = (store, r["item_no"])
+        if r["amount"] is not None:
+            nets[key] = nets.get(key) or Decimal(0)
+            nets[key] += sign * r["amount"]
+        else:
+            nets.setdefault(key, None)
+    expected = {}
+    for store in {k[0] for k in nets}:
+        items = [(i, v) for (s, i), v in nets.items() if s == store]
+        items.sort(key=lambda t: (t[1] is None, -(t[1] or 0), t[0] is not None, t[0] or ""))
+        total = sum(v for _, v in items if v is not None and v > 0)
+        through = Decimal(0)
+        for rank, (i, v) in enumerate(items, 1):
+            if v is not None and v > 0:
+                cls = "A" if through < total * Decimal("0.8") else "B" if through < total * Decimal("0.95") else "C"
+                through += v
+            else:
+                cls = "C"
+            expected[(store, i)] = (rank, cls)
+    got = {(r.store_no, r.item_no): (r.rank, r.abc_class) for r in rv.abc_item_classes(header, line).collect()}
+    assert got == expected
