@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import slices, texts
-from stockroom.llm.word_encoding import WordMerger
+from stockroom.llm.word_encoding import WordMerger, lower
 
 #: Words in the lexicon: the most frequent ones of the corpus.
 LEXICON_WORDS = 65_536
@@ -32,12 +32,12 @@ REMEMBERED_WORDS = 400_000
 
 def words_of(text: str) -> list[str]:
     """Text between spaces and line ends; other white space is left to the merger."""
-    return text.replace("\n", " ").split(" ")
+    return lower(text).replace("\n", " ").split(" ")
 
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
     """The ``n`` most frequent words over all of ``docs``, ties by word."""
-    words = docs.select(F.explode(F.split(F.translate("text", "\n", " "), " ", -1)).alias("word"))
+    words = docs.select(F.explode(F.split(F.lower("text"), "[ \n]")).alias("word"))
     counts = words.where("word != ''").groupBy("word").count().where("count > 1")
     return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered per worker. Past it the memory starts afresh; results do not change.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 4096
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SEGMENT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
@@ -61,6 +62,12 @@ class WordMerger:
         return out
 
 
+def lower(text: str) -> str:
+    """``text`` in lower case if a vocabulary without capitals gives the same ids for it, else unchanged."""
+    small = text.lower()
+    return small if small.isascii() or "Σ" not in text and is_normalized("NFC", small) else text
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -80,7 +87,7 @@ class TextEncoder:
         if self.keeps_space:
             cut = [(_VERBATIM + t.replace("\n", " \n")).split(" ") if t else [] for t in texts]
         else:
-            cut = [t.replace("\n", " ").split(" ") for t in texts]
+            cut = [lower(t).replace("\n", " ").split(" ") for t in texts]
         new = set().union(*cut).difference(known)
         if self.keeps_space and (odd := {w for w in new if not w.lstrip(_VERBATIM + "\n") or w[w[0] in _VERBATIM + "\n" :][0].isspace()}):
             # More than one white-space character in a row, or some at an end of the text.
