@@ -38,10 +38,35 @@ PAIRED_SIZE = 128
 #: Documents of one key, and n-grams of one group, that a task compares at once.
 LIST_BLOCK, SET_BLOCK = 1024, 500_000
 REMEMBERED_WORDS = 1_000_000
-_BITS = 1024
+_BITS, _MOST_BITS = 1024, 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-_hashes: dict[bytes, int] = {}
+
+
+class _WordHashes(dict):
+    """The hash of each word met so far."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+_hash_of = _WordHashes().__getitem__
+
+
+def _hashed_words(batch: pa.RecordBatch) -> list[np.ndarray]:
+    words = [(x or b"").lower().split() for x in batch.column("text").cast(pa.binary()).to_pylist()]
+    return [np.fromiter(map(_hash_of, w), np.uint64, len(w)) for w in words]
+
+
+def _shingles(words: np.ndarray, n: int) -> np.ndarray:
+    total = np.full(len(words) - n + 1, n, np.uint64)
+    for i in range(n):
+        total = (total ^ words[i : len(words) - n + 1 + i]) * _MIX
+        total ^= total >> np.uint64(29)
+    return total
 
 
 def shingle_sets(batch: pa.RecordBatch, n: int) -> list[np.ndarray]:
@@ -50,20 +75,7 @@ def shingle_sets(batch: pa.RecordBatch, n: int) -> list[np.ndarray]:
     ASCII letters are lower-cased; words are separated by ASCII white space. A shorter
     text is one n-gram of all its words; without words the set is empty.
     """
-    words = [(x or b"").lower().split() for x in batch.column("text").cast(pa.binary()).to_pylist()]
-    if len(_hashes) > REMEMBERED_WORDS:
-        _hashes.clear()
-    _hashes.update((w, xxhash.xxh3_64_intdigest(w)) for w in set().union(*words).difference(_hashes))
-    out = []
-    for w in words:
-        h = np.fromiter(map(_hashes.__getitem__, w), np.uint64, len(w))
-        size = min(n, len(h))
-        total = np.full(len(h) - size + 1 if size else 0, size, np.uint64)
-        for i in range(size):
-            total = (total ^ h[i : len(h) - size + 1 + i]) * _MIX
-            total ^= total >> np.uint64(29)
-        out.append(np.unique(total))
-    return out
+    return [np.unique(_shingles(w, min(n, len(w)))) if len(w) else w for w in _hashed_words(batch)]
 
 
 def mark_frequent(docs: DataFrame, n: int) -> np.ndarray:
@@ -72,7 +84,9 @@ def mark_frequent(docs: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for part in slices(batches, "text"):
-            total += np.bincount(np.concatenate(shingle_sets(part, n)) % np.uint64(COUNTERS), minlength=COUNTERS)
+            words = np.concatenate(_hashed_words(part))  # the few n-grams across two texts do no harm here
+            if len(words) >= n:
+                total += np.bincount((_shingles(words, n) % np.uint64(COUNTERS)).view(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["counter", "n"])
 
@@ -109,10 +123,35 @@ def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
 
 
 def parity_bitmap(tokens: np.ndarray) -> bytes:
-    odd = np.bincount((tokens >> np.uint64(20)) % np.uint64(_BITS), minlength=_BITS) & 1
+    """For each of some hash values, whether an odd number of n-grams has it; larger sets have more."""
+    width = min(_MOST_BITS, max(_BITS, 1 << len(tokens).bit_length()))
+    odd = np.bincount((tokens % np.uint64(width)).view(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def _folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap of the same set with ``words`` 64-bit words."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, words), axis=0)
+
+
+def bitmaps_near(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A test for :func:`spanning_links` that no pair of similar sets fails."""
+    all_bits = [np.frombuffer(x, np.uint64) for x in bitmaps]
+    words = np.array([*map(len, all_bits)])
+    tables = {w: np.stack([_folded(x, w) if len(x) >= w else np.resize(x, w) for x in all_bits]) for w in np.unique(words).tolist()}
+
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        n, own = sizes[others], sizes[i]
+        fits = (100 * n >= percent * own) & (100 * own >= percent * n)
+        for w in np.unique(np.minimum(words[others[fits]], words[i])).tolist():
+            at = np.flatnonzero(fits & (np.minimum(words[others], words[i]) == w))
+            apart = np.bitwise_count(tables[w][others[at]] ^ tables[w][i]).sum(1, dtype=np.int64)
+            fits[at] = apart * (100 + percent) <= (100 - percent) * (n[at] + own)
+        return fits
+
+    return near
+
+
 def spanning_links(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
     """Links of every document to the least of those it is connected to.
 
@@ -148,17 +187,11 @@ def likely_links(profiles: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, edges in whole_groups(batches, ["key", "i", "j"]):
             ids, sizes = batch.column("doc_id").to_numpy(), batch.column("n").to_numpy()
-            bits = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
+            bits = batch.column("bits").to_pylist()
 
             def links() -> Iterator[tuple[int, int]]:
                 for a, b in zip(edges, edges[1:]):
-                    n, own = sizes[a:b], bits[a:b]
-
-                    def near(i: int, others: np.ndarray) -> np.ndarray:
-                        apart = np.bitwise_count(own[others] ^ own[i]).sum(1, dtype=np.int64)
-                        return apart * (100 + percent) <= (100 - percent) * (n[others] + n[i])
-
-                    yield from spanning_links(ids[a:b], near)
+                    yield from spanning_links(ids[a:b], bitmaps_near(sizes[a:b], bits[a:b], percent))
 
             yield _links_batch(links())
 
