@@ -25,14 +25,12 @@ MOVEMENT_KINDS = (
 def is_reporting_location(location: Column | str = "location_code") -> Column:
     """Retail stores (``R…`` but not consignment ``R…L``) plus online and two warehouses.
 
-    NULL locations are false. Comparison is exact and case-sensitive.
+    NULL for NULL locations, which a filter drops; left bare so that the test
+    reaches the Parquet scan. Comparison is exact and case-sensitive.
     """
     c = F.col(location) if isinstance(location, str) else location
     retail = c.startswith("R")
-    return F.coalesce(
-        (retail | c.isin(list(EXTRA_REPORTING_LOCATIONS))) & ~(retail & c.endswith("L")),
-        F.lit(False),
-    )
+    return (retail | c.isin(list(EXTRA_REPORTING_LOCATIONS))) & ~(retail & c.endswith("L"))
 
 
 def is_sale(entry_type: str = "entry_type", document_type: str = "document_type") -> Column:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from itertools import permutations
+from unicodedata import normalize
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number as accounting exports write it: optional sign, digits with
 # optional thousands commas, optional decimal part, optional exponent; a lone
 # sign or decimal point also counts.
-NUMERIC_PATTERN = r"^[+-]?((\d[\d,]*(\.\d*)?|\.\d+)([eE][+-]?\d+)?|\.)?$"
+NUMERIC_PATTERN = r"^[+-]?((\d[\d,]*(\.\d*)?|\.\d+)([eE][+-]?\d+)?|\.)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,15 +25,26 @@ def is_numeric(col: Column | str) -> Column:
     return F.coalesce((t != F.lit("")) & t.rlike(NUMERIC_PATTERN), F.lit(False))
 
 
+def _spellings(letter: str) -> set[str]:
+    """All ways to write an accented letter that normalise to the same text."""
+    composed = normalize("NFC", letter)
+    base, *marks = normalize("NFD", letter)
+    found = set()
+    for order in permutations(marks):
+        for n in range(len(order) + 1):
+            found.add(normalize("NFC", base + "".join(order[:n])) + "".join(order[n:]))
+    return {x for x in found if normalize("NFC", x) == composed} or {letter}
+
+
 def contains_folded(col: Column | str, keyword: str) -> Column:
-    """Case- and normal-form-insensitive substring test; NULL gives false.
+    """Whether the text, lower-cased and in composed normal form, contains ``keyword``; NULL gives false.
 
-    The comparison runs under the ``UNICODE_CI`` collation, so composed and
-    decomposed spellings of the same accented letter match, and so do upper
-    and lower case, while different accents stay different.
+    Composed and decomposed spellings match. Different accents, letters of another
+    width and invisible characters inside the word do not.
     """
-    c = F.collate(_col(col), "UNICODE_CI")
-    return F.coalesce(F.contains(c, F.lit(keyword)), F.lit(False))
+    letters = normalize("NFC", keyword.lower())
+    pattern = "".join(f"(?:{'|'.join(sorted(map(re.escape, _spellings(x))))})" for x in letters)
+    return F.coalesce(F.lower(_col(col)).rlike(pattern + r"(?!\p{Mn})"), F.lit(False))
 
 
 def starts_with_return(document_no: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators.ledger import LEDGER_COLUMNS
 from stockroom.plans.common import tables
-from stockroom.sources.ingest import merge_partitions, split_valid, write_quarantine
+from stockroom.sources.ingest import merge_partitions, read_merged, split_valid, write_quarantine
 from stockroom.storage import job_path
 
 WEB_COLUMNS = ("row_id", "order_id", "order_date", "customer_id", "product_id", "quantity", "discount", "sales")
@@ -38,10 +38,10 @@ def ingest_ledger(spark: SparkSession, data_dir: str, target: str | None = None)
             ("zero_quantity", F.col("quantity") == 0),
         ],
     )
-    write_quarantine(bad, f"{base}/quarantine")
+    write_quarantine(bad, f"{base}/quarantine", data_dir)
     dated = clean.withColumn("year", F.year("posting_date")).withColumn("month", F.month("posting_date"))
     merge_partitions(spark, f"{base}/clean", dated, ["entry_no"], ["year", "month"])
-    return spark.read.parquet(f"{base}/clean").select(
+    return read_merged(spark, f"{base}/clean", ["entry_no"]).select(
         *LEDGER_COLUMNS, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")
     )
 
@@ -60,10 +60,10 @@ def ingest_web_orders(spark: SparkSession, data_dir: str, target: str | None = N
             ("non_positive_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
         ],
     )
-    write_quarantine(bad, f"{base}/quarantine")
+    write_quarantine(bad, f"{base}/quarantine", data_dir)
     dated = clean.withColumn("order_year", F.year("order_date"))
     merge_partitions(spark, f"{base}/clean", dated, ["row_id"], ["order_year"])
-    return spark.read.parquet(f"{base}/clean").select(
+    return read_merged(spark, f"{base}/clean", ["row_id"]).select(
         *WEB_COLUMNS, F.col("order_year").cast("int").alias("order_year")
     )
 
@@ -87,17 +87,17 @@ def ingest_sales_documents(spark: SparkSession, data_dir: str, target: str | Non
             ("missing_posting_date", F.col("posting_date").isNull()),
         ],
     )
-    write_quarantine(h_bad, f"{base}/quarantine_headers")
+    write_quarantine(h_bad, f"{base}/quarantine_headers", data_dir)
     h_dated = h_clean.withColumn("year", F.year("posting_date")).withColumn("month", F.month("posting_date"))
     merge_partitions(spark, h_path, h_dated, ["document_no"], ["year", "month"])
-    stored_h = spark.read.parquet(h_path).select("document_no", "year", "month")
+    stored_h = read_merged(spark, h_path, ["document_no"]).select("document_no", "year", "month")
 
     lines = line.select(*LINE_COLUMNS).dropDuplicates()
     placed = lines.join(stored_h, "document_no", "left")
     l_clean, l_bad = split_valid(placed, [("no_header", F.col("year").isNull())])
-    write_quarantine(l_bad.select(*LINE_COLUMNS, "reason"), f"{base}/quarantine_lines")
+    write_quarantine(l_bad.select(*LINE_COLUMNS, "reason"), f"{base}/quarantine_lines", data_dir)
     merge_partitions(spark, l_path, l_clean, ["document_no", "line_no"], ["year", "month"])
 
-    stored_lines = spark.read.parquet(l_path).select(*LINE_COLUMNS)
-    headers = spark.read.parquet(h_path).select("document_no", "store_no", "location_code", "posting_date")
+    stored_lines = read_merged(spark, l_path, ["document_no"]).select(*LINE_COLUMNS)
+    headers = read_merged(spark, h_path, ["document_no"]).select("document_no", "store_no", "location_code", "posting_date")
     return stored_lines.join(headers, "document_no", "inner")

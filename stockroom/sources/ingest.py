@@ -9,6 +9,9 @@ done with partitioned Parquet tables and a keyed merge:
 2. The clean rows are merged into the stored table by key: the partitions
    the new rows fall in, and the partitions their keys lived in so far, are
    recomputed as (stored rows whose key is not reloaded) ∪ (new rows).
+   A partition whose last row has moved away gets a placeholder row without
+   keys, since an overwrite leaves partitions alone that get no row;
+   :func:`read_merged` skips it.
 3. The recomputed partitions are checkpointed (so the write does not read
    the files it replaces) and written with dynamic partition overwrite; all
    other partitions are untouched.
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.sources.writers import write_partitioned
-from stockroom.storage import ensure_checkpoint_dir
+from stockroom.storage import ensure_checkpoint_dir, source_tag
 
 
 def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
@@ -50,6 +53,11 @@ def _read_existing(spark: SparkSession, path: str, ddl: str) -> DataFrame | None
         raise
 
 
+def read_merged(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows of a merged table."""
+    return spark.read.parquet(path).filter(F.col(keys[0]).isNotNull())
+
+
 def merge_partitions(
     spark: SparkSession,
     path: str,
@@ -57,12 +65,13 @@ def merge_partitions(
     keys: Sequence[str],
     partition_by: Sequence[str],
 ) -> None:
-    """Upsert ``rows`` into the partitioned table at ``path`` by ``keys`` (new rows win)."""
+    """Upsert ``rows`` into the partitioned table at ``path`` by ``keys`` (never NULL; new rows win)."""
     ddl = ", ".join(f"`{c}` {t}" for c, t in rows.dtypes)
     stored = _read_existing(spark, path, ddl)
     if stored is None:
         merged = rows
     else:
+        stored = stored.filter(F.col(keys[0]).isNotNull())
         new_keys = rows.select(*keys).distinct()
         touched = (
             rows.select(*partition_by)
@@ -71,10 +80,12 @@ def merge_partitions(
         )
         kept = stored.join(touched, list(partition_by), "left_semi").join(new_keys, list(keys), "left_anti")
         merged = kept.unionByName(rows.select(*stored.columns))
+        emptied = touched.join(merged.select(*partition_by).distinct(), list(partition_by), "left_anti")
+        merged = merged.unionByName(emptied, allowMissingColumns=True)
     ensure_checkpoint_dir(spark)
     write_partitioned(merged.checkpoint(eager=True), path, partition_by)
 
 
-def write_quarantine(bad: DataFrame, path: str) -> None:
-    """Replace the quarantine of this export with its rejected rows."""
-    bad.write.mode("overwrite").parquet(path)
+def write_quarantine(bad: DataFrame, path: str, source: str) -> None:
+    """Store the rejected rows of the export in folder ``source``, replacing only that export's."""
+    bad.write.mode("overwrite").parquet(f"{path}/export={source_tag(source)}")

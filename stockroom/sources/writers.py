@@ -17,7 +17,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     gives the same table.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)  # few files for each partition, large ones split
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -2,14 +2,15 @@
 
 Everything a job stores lives below the shared folder named by the session's
 ``spark.checkpoint.dir`` setting, so that every executor sees it and a lost
-executor does not lose it. Only when the setting is absent (a local session)
-is a fresh folder made and registered as the checkpoint directory.
+executor does not lose it. A local session without the setting gets a fresh
+folder, registered as its checkpoint directory; on a cluster that is an error.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,8 @@ def storage_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError(f"set {_ROOT_KEY} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="stockroom-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -1,7 +1,7 @@
 """Stream sources and the keyed result table that streaming aggregations write to.
 
-Sources are the export folders: every Parquet file whose name matches the
-table's pattern is one input file of the stream, in whatever order files
+Sources are the export folders: every Parquet file, or folder of part files,
+whose name matches the table's pattern feeds the stream, in whatever order files
 arrive. A streaming aggregation runs in update mode and hands each
 micro-batch's changed keys to :func:`keyed_upsert`, which stores them under
 the batch id. A replayed batch (after a restart) overwrites its own folder,
@@ -34,12 +34,16 @@ def table_ddl(name: str) -> str:
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, pattern: str | None = None) -> DataFrame:
-    """Read the files of table ``name`` in ``source_dir`` as a stream, with the table's schema."""
-    return (
-        spark.readStream.schema(table_ddl(name))
-        .option("pathGlobFilter", pattern or f"{name}*.parquet")
-        .parquet(source_dir)
-    )
+    """Read table ``name`` in ``source_dir`` as a stream, with the table's schema.
+
+    What matches the pattern may be single files or folders of part files. A file
+    counts once, by its path: an export that is sent again needs a new name. Fails
+    if nothing matches, rather than ending with an empty result.
+    """
+    source = f"{source_dir.rstrip('/')}/{pattern or f'{name}*.parquet'}"
+    if not spark.read.schema(table_ddl(name)).parquet(source).inputFiles():
+        raise FileNotFoundError(f"no input file for the stream: {source}")
+    return spark.readStream.schema(table_ddl(name)).parquet(source)
 
 
 def keyed_upsert(path: str) -> Callable[[DataFrame, int], None]:

@@ -30,20 +30,19 @@ def live_revenue(
 ) -> DataFrame:
     """Net and gross revenue per store and posting date from streamed order lines.
 
-    Lines are joined to the static header table (a stream–static join, so
-    no join state); a repeated (document, line) counts once; returns are
-    subtracted. ``compact`` snapshots the result table after the run so that
+    The stream keeps totals per document, and headers are joined when the result
+    is read, so a line that comes before its header counts once the header is
+    there. A repeated (document, line) counts once; returns are subtracted. ``compact`` snapshots the result table after the run so that
     later reads start from the snapshot instead of every micro-batch.
     """
-    table, checkpoint = _paths(spark, "live_revenue", source_dir)
+    table, checkpoint = _paths(spark, "live_revenue_by_document", source_dir)
     header = read_table(spark, header_dir or source_dir, "order_header").select(
         "document_no", "store_no", "posting_date"
     )
     lines = stream_table(spark, source_dir, "order_line", pattern).dropDuplicates(["document_no", "line_no"])
-    keys = ("store_no", "posting_date")
+    keys = ("document_no",)
     revenue = (
-        lines.join(header, "document_no", "inner")
-        .groupBy(*keys)
+        lines.groupBy(*keys)
         .agg(
             F.sum(signed("amount")).cast("decimal(38,2)").alias("net_amount"),
             F.sum(signed("amount_including_vat")).cast("decimal(38,2)").alias("gross_amount"),
@@ -58,10 +57,14 @@ def live_revenue(
         .start()
     )
     run_to_end(query)
-    ddl = "store_no string, posting_date date, net_amount decimal(38,2), gross_amount decimal(38,2), line_count bigint"
+    ddl = "document_no string, net_amount decimal(38,2), gross_amount decimal(38,2), line_count bigint"
     if compact:
         compact_keyed(spark, table, keys, (*keys, "net_amount", "gross_amount", "line_count"), ddl)
-    return read_keyed(spark, table, keys, (*keys, "net_amount", "gross_amount", "line_count"), ddl)
+    documents = read_keyed(spark, table, keys, (*keys, "net_amount", "gross_amount", "line_count"), ddl)
+    total = lambda c, kind: F.sum(c).cast(kind).alias(c)
+    return documents.join(header, "document_no").groupBy("store_no", "posting_date").agg(
+        total("net_amount", "decimal(38,2)"), total("gross_amount", "decimal(38,2)"), total("line_count", "bigint")
+    )
 
 
 def streamed_order_totals(
