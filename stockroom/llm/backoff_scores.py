@@ -18,14 +18,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import stored
+from stockroom.llm.common import hashed_words, slices, stored
 
 #: Documents of a block, on average.
-BLOCK_DOCUMENTS = 8192
+BLOCK_DOCUMENTS = 6000
 BACKOFF = 0.4
 #: Occurrences that a word unknown elsewhere counts for.
 UNKNOWN_COUNT = 0.5
@@ -34,22 +33,20 @@ _ALL = 0
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hashed_grams(batch: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+def hashed_grams(docs: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of the words and of the word pairs of each text, ASCII letters lower-cased."""
-    words = [(x or b"").lower().split() for x in batch.column("text").cast(pa.binary()).to_pylist()]
-    known = {w: xxhash.xxh3_64_intdigest(w) | 1 for w in set().union(*words)}
-    out = []
-    for w in words:
-        one = np.fromiter(map(known.__getitem__, w), np.uint64, len(w))
-        two = (one[:-1] * _MIX ^ (one[:-1] >> np.uint64(29)) ^ one[1:]) * _MIX
-        out.append((one.view(np.int64), (two | np.uint64(1)).view(np.int64)))
-    return out
+    for part in slices(docs.to_batches(), "text"):
+        for one in hashed_words(part):
+            one |= np.uint64(1)  # never the number of the row for all words
+            two = (one[:-1] * _MIX ^ (one[:-1] >> np.uint64(29)) ^ one[1:]) * _MIX | np.uint64(1)
+            yield one.view(np.int64), two.view(np.int64)
 
 
 def _count_block(docs: pa.Table) -> pa.Table:
-    grams = hashed_grams(docs)
-    found, n = np.unique(np.concatenate([x for pair in grams for x in pair]), return_counts=True)
-    found, n = np.append(found, _ALL), np.append(n, sum(len(one) for one, _ in grams))
+    ones, twos = zip(*hashed_grams(docs))
+    words = sum(map(len, ones))
+    found, n = np.unique(np.concatenate([*ones, *twos]), return_counts=True)
+    found, n = np.append(found, _ALL), np.append(n, words)
     block = np.full(len(found), docs.column("block")[0].as_py(), np.int32)
     return pa.table([pa.array(block), pa.array(found), pa.array(n)], names=["block", "gram", "n"])
 

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.storage import storage_root
@@ -65,8 +66,27 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return pc.fill_null(batch.column(column), "").to_pylist()
 
 
-def record_batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+#: Words whose hash a worker remembers; past it the memory starts afresh.
+REMEMBERED_HASHES = 1_000_000
+
+
+class _WordHashes(dict):
+    """The hash of each word met so far."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED_HASHES:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+_hash_of = _WordHashes().__getitem__
+
+
+def hashed_words(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The hashes of each text's words: ASCII letters lower-cased, cut at ASCII white space."""
+    words = [(x or b"").lower().split() for x in batch.column("text").cast(pa.binary()).to_pylist()]
+    return [np.fromiter(map(_hash_of, w), np.uint64, len(w)) for w in words]
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import slices, stored, whole_groups
+from stockroom.llm.common import hashed_words, slices, stored, whole_groups
 from stockroom.llm.components import connected_components
 
 COUNTERS = 1 << 18
@@ -37,30 +37,10 @@ COUNTERS = 1 << 18
 PAIRED_SIZE = 128
 #: Documents of one key, and n-grams of one group, that a task compares at once.
 LIST_BLOCK, SET_BLOCK = 1024, 500_000
-REMEMBERED_WORDS = 1_000_000
 _BITS, _MOST_BITS = 1024, 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-
-class _WordHashes(dict):
-    """The hash of each word met so far."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hash_of = _WordHashes().__getitem__
-
-
-def _hashed_words(batch: pa.RecordBatch) -> list[np.ndarray]:
-    words = [(x or b"").lower().split() for x in batch.column("text").cast(pa.binary()).to_pylist()]
-    return [np.fromiter(map(_hash_of, w), np.uint64, len(w)) for w in words]
-
-
 def _shingles(words: np.ndarray, n: int) -> np.ndarray:
     total = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
@@ -75,7 +55,7 @@ def shingle_sets(batch: pa.RecordBatch, n: int) -> list[np.ndarray]:
     ASCII letters are lower-cased; words are separated by ASCII white space. A shorter
     text is one n-gram of all its words; without words the set is empty.
     """
-    return [np.unique(_shingles(w, min(n, len(w)))) if len(w) else w for w in _hashed_words(batch)]
+    return [np.unique(_shingles(w, min(n, len(w)))) if len(w) else w for w in hashed_words(batch)]
 
 
 def mark_frequent(docs: DataFrame, n: int) -> np.ndarray:
@@ -84,7 +64,7 @@ def mark_frequent(docs: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for part in slices(batches, "text"):
-            words = np.concatenate(_hashed_words(part))  # the few n-grams across two texts do no harm here
+            words = np.concatenate(hashed_words(part))  # the few n-grams across two texts do no harm here
             if len(words) >= n:
                 total += np.bincount((_shingles(words, n) % np.uint64(COUNTERS)).view(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)

@@ -124,7 +124,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     width, longest = usable.agg(F.max(F.size("v")), F.max(squared)).first()
     width, longest = width or 0, float(longest or 0)
     chosen = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    pivots = np.array([r.v + [0] * (width - len(r.v)) for r in chosen], np.float64).reshape(-1, width)
+    pivots = np.array([r.v + [0] * (width - len(r.v)) for r in chosen], np.float64).reshape(len(chosen), width)
     rings = build_index(usable, width, longest, pivots)
     queries = stored(_blocks(usable.where(is_query), width, QUERIES, []), "query-blocks")
 
