@@ -27,7 +27,9 @@ def keep_one_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def keep_clean_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail them."""
-    kept = line_quality.clean_lines(docs).where("judged.kept")
+    # The partition number keeps the filter above the judgement, so that each text is judged once.
+    judged = line_quality.clean_lines(docs).withColumn("part", F.spark_partition_id())
+    kept = judged.where("judged.kept and part >= 0")
     clean = F.col("judged.clean_text")
     changed = {"text": clean, "n_chars": F.length(clean).cast("bigint")}
     return kept.select(*[changed[c].alias(c) if c in changed else F.col(f"row.`{c}`") for c in docs.columns])

@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import slices, texts
+from stockroom.llm.common import remember_in, slices, texts
 from stockroom.llm.word_encoding import WordMerger, lower
 
 #: Words in the lexicon: the most frequent ones of the corpus.
@@ -166,7 +166,7 @@ class WordCodec:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         """For each text its ids, joined by a space, and what they decode to."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(remember_in(self.known)) > REMEMBERED_WORDS:
             self.known.clear()
         cut = [words_of(t) for t in texts]
         self.learn([*set().union(*cut).difference(self.known)])

@@ -66,6 +66,22 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return pc.fill_null(batch.column(column), "").to_pylist()
 
 
+_in_use: dict = {}
+
+
+def remember_in(memory: dict) -> dict:
+    """Use ``memory`` for what the worker remembers between tasks; forgets other operators' memory.
+
+    Python workers live on from job to job, so without this the memories of all
+    operators of a session would add up.
+    """
+    global _in_use
+    if memory is not _in_use:
+        _in_use.clear()
+        _in_use = memory
+    return memory
+
+
 #: Words whose hash a worker remembers; past it the memory starts afresh.
 REMEMBERED_HASHES = 1_000_000
 
@@ -80,13 +96,14 @@ class _WordHashes(dict):
         return value
 
 
-_hash_of = _WordHashes().__getitem__
+_hashes = _WordHashes()
 
 
 def hashed_words(batch: pa.RecordBatch) -> list[np.ndarray]:
     """The hashes of each text's words: ASCII letters lower-cased, cut at ASCII white space."""
     words = [(x or b"").lower().split() for x in batch.column("text").cast(pa.binary()).to_pylist()]
-    return [np.fromiter(map(_hash_of, w), np.uint64, len(w)) for w in words]
+    hash_of = remember_in(_hashes).__getitem__
+    return [np.fromiter(map(hash_of, w), np.uint64, len(w)) for w in words]
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import slices, texts
+from stockroom.llm.common import remember_in, slices, texts
 
 #: Labelled documents that training reads at most, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
@@ -91,8 +91,10 @@ class LanguageModel:
 
     def lookup(self, words: list[list[str]]) -> list[np.ndarray]:
         """Rows of ``table`` and ``letters`` for each text's words."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.table, self.letters = {}, self.table[:0], self.letters[:0]
+        if len(remember_in(self.known)) > REMEMBERED_WORDS:
+            self.known.clear()
+        if not self.known:
+            self.table, self.letters = self.table[:0].copy(), self.letters[:0].copy()
         if new := [*set().union(*words).difference(self.known)]:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             scores, letters = self.score(new)

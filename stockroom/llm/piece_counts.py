@@ -15,7 +15,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stockroom.llm.common import slices, texts
+from stockroom.llm.common import remember_in, slices, texts
 
 #: Words remembered per worker; past it the memory starts afresh.
 REMEMBERED_WORDS = 1_000_000
@@ -100,7 +100,7 @@ def count_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
         counter, known = piece_counter(tokenizer)
         for part in slices(batches, "text"):
             words = [_WORD.findall(x) for x in texts(part)]
-            if len(known) > REMEMBERED_WORDS:
+            if len(remember_in(known)) > REMEMBERED_WORDS:
                 known.clear()
             known.update((w, counter.count(b" " + w.encode())) for w in set().union(*words).difference(known))
             n = [sum(map(known.__getitem__, w)) for w in words]

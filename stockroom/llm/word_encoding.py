@@ -14,6 +14,8 @@ from unicodedata import is_normalized
 import numpy as np
 from tokenizers import Tokenizer
 
+from stockroom.llm.common import remember_in
+
 #: Words remembered per worker. Past it the memory starts afresh; results do not change.
 REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 4096
@@ -81,7 +83,7 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        known = self.known
+        known = remember_in(self.known)
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         if self.keeps_space:
