@@ -354,7 +354,9 @@ def inventory_age_report(
     List tokens are compared with trailing spaces ignored and leading spaces
     kept; blank tokens are ignored. An item in two listed collections (or
     listing one collection twice) appears once per match; items in none drop.
+    Sorted by month, age class, first receipt, item and measure.
     """
+    measure = F.array_position(F.array(*[F.lit(m) for m in MEASURES]), F.col("measure_name"))
     members = collection_members(item, collections)
     rows = monthly.filter(
         in_list("category_code", categories, "right")
@@ -374,7 +376,7 @@ def inventory_age_report(
         "year",
         "measure_name",
         "value",
-    )
+    ).orderBy("month", "item_age", "first_receipt_date", "item_no", measure)
 
 
 def collection_members(item: DataFrame, collections: ListParam) -> DataFrame:
