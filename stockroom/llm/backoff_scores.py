@@ -5,8 +5,8 @@ never does, by a discounted share of the word alone. "Elsewhere" leaves out the
 itself; otherwise every n-gram of the corpus would know itself.
 
 Documents are dealt into blocks of bounded size by a hash of their id. Each block counts
-its n-grams once, so a frequent n-gram is one row for each block. The counts are dealt by
-n-gram hash and summed there; n-grams that occur once in the whole corpus end there, as
+its n-grams once, so a frequent n-gram has one count for each block. The counts are dealt
+by n-gram hash, packed into a row for each block and bucket, and summed there; n-grams that occur once in the whole corpus end there, as
 nobody else can use them. What is left goes back to the blocks that asked and joins the
 n-grams of their documents.
 """
@@ -14,7 +14,7 @@ n-grams of their documents.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,31 +42,46 @@ def hashed_grams(docs: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield one.view(np.int64), two.view(np.int64)
 
 
-def _count_block(docs: pa.Table) -> pa.Table:
+def _packed(by: str, fixed: str, key: np.ndarray, values: dict[str, np.ndarray], other) -> pa.Table:
+    """A row for each value of ``key``, with its n-grams and their counts as arrays of bytes."""
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    start = np.flatnonzero(np.diff(key, prepend=-1)).tolist()
+    arrays = {name: x[order] for name, x in values.items()}
+    columns = {by: pa.array(key[start], pa.int32()), fixed: pa.array([other] * len(start), pa.int32())}
+    edges = [*zip(start, [*start[1:], len(key)])]
+    return pa.table(columns | {name: pa.array([x[i:j].tobytes() for i, j in edges], pa.binary()) for name, x in arrays.items()})
+
+
+def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.int64) for x in column.to_pylist()]
+
+
+def _count_block(docs: pa.Table, buckets: int) -> pa.Table:
+    """The n-grams of a block and how often it has them, a row for each bucket of hashes."""
     ones, twos = zip(*hashed_grams(docs))
     words = sum(map(len, ones))
     found, n = np.unique(np.concatenate([*ones, *twos]), return_counts=True)
     found, n = np.append(found, _ALL), np.append(n, words)
-    block = np.full(len(found), docs.column("block")[0].as_py(), np.int32)
-    return pa.table([pa.array(block), pa.array(found), pa.array(n)], names=["block", "gram", "n"])
+    bucket = (found.view(np.uint64) >> np.uint64(1)) % np.uint64(buckets)
+    return _packed("bucket", "block", bucket.astype(np.int32), {"grams": found, "n": n}, docs.column("block")[0].as_py())
 
 
-def _sum_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Totals over a partition that holds all rows of its n-grams, for each block that has them."""
-    held = [[x.to_numpy() for x in b.columns] for b in batches]
-    if held:
-        block, gram, n = (np.concatenate(c) for c in zip(*held))
-        held.clear()
-        order = np.argsort(gram)
-        block, gram, n = block[order], gram[order], n[order]
-        start = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
-        total = np.repeat(np.add.reduceat(n, start), np.diff(np.append(start, len(gram))))
-        keep = (total > 1) | (gram == _ALL)
-        yield pa.record_batch([pa.array(x[keep]) for x in (block, gram, total)], names=["block", "gram", "total"])
+def _sum_bucket(rows: pa.Table) -> pa.Table:
+    """Totals of a bucket's n-grams, a row for each block that has some of them."""
+    grams = _numbers(rows.column("grams"))
+    block = np.repeat(rows.column("block").to_numpy(), [*map(len, grams)])
+    gram, n = np.concatenate(grams), np.concatenate(_numbers(rows.column("n")))
+    order = np.argsort(gram)
+    block, gram, n = block[order], gram[order], n[order]
+    start = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+    total = np.repeat(np.add.reduceat(n, start), np.diff(np.append(start, len(gram))))
+    keep = (total > 1) | (gram == _ALL)
+    return _packed("block", "bucket", block[keep], {"grams": gram[keep], "n": total[keep]}, rows.column("bucket")[0].as_py())
 
 
 def _score_block(docs: pa.Table, counts: pa.Table) -> pa.Table:
-    gram, total = counts.column("gram").to_numpy(), counts.column("total").to_numpy()
+    gram, total = (np.concatenate(_numbers(counts.column(c))) for c in ("grams", "n"))
     order = np.argsort(gram)
     gram, total = gram[order], total[order]
     corpus = int(total[np.searchsorted(gram, _ALL)])
@@ -101,9 +116,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     blocks = max(1, math.ceil(docs.count() / BLOCK_DOCUMENTS))
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")
     dealt = docs.select("doc_id", "text", block.alias("block"))
-    counts = dealt.groupBy("block").applyInArrow(_count_block, "block int, gram bigint, n bigint")
-    summed = counts.repartition(2 * blocks, "gram").mapInArrow(_sum_counts, "block int, gram bigint, total bigint")
-    asked = stored(summed, "shared-grams")
+    counted = dealt.groupBy("block").applyInArrow(
+        lambda rows: _count_block(rows, 4 * blocks), "bucket int, block int, grams binary, n binary"
+    )
+    asked = stored(counted.groupBy("bucket").applyInArrow(_sum_bucket, "block int, bucket int, grams binary, n binary"), "shared-grams")
     return dealt.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
         _score_block, "doc_id bigint, n_words bigint, log_score double, mean_log_score double"
     )
