@@ -42,6 +42,11 @@ def hashed_grams(docs: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield one.view(np.int64), two.view(np.int64)
 
 
+def _bytes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which the shuffle compresses better."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
 def _packed(by: str, fixed: str, key: np.ndarray, values: dict[str, np.ndarray], other) -> pa.Table:
     """A row for each value of ``key``, with its n-grams and their counts as arrays of bytes."""
     order = np.argsort(key, kind="stable")
@@ -50,11 +55,11 @@ def _packed(by: str, fixed: str, key: np.ndarray, values: dict[str, np.ndarray],
     arrays = {name: x[order] for name, x in values.items()}
     columns = {by: pa.array(key[start], pa.int32()), fixed: pa.array([other] * len(start), pa.int32())}
     edges = [*zip(start, [*start[1:], len(key)])]
-    return pa.table(columns | {name: pa.array([x[i:j].tobytes() for i, j in edges], pa.binary()) for name, x in arrays.items()})
+    return pa.table(columns | {name: pa.array([_bytes(x[i:j]) for i, j in edges], pa.binary()) for name, x in arrays.items()})
 
 
 def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.int64) for x in column.to_pylist()]
+    return [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0] for x in column.to_pylist()]
 
 
 def _count_block(docs: pa.Table, buckets: int) -> pa.Table:

@@ -83,7 +83,7 @@ def remember_in(memory: dict) -> dict:
 
 
 #: Words whose hash a worker remembers; past it the memory starts afresh.
-REMEMBERED_HASHES = 1_000_000
+REMEMBERED_HASHES = 600_000
 
 
 class _WordHashes(dict):
