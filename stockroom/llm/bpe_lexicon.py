@@ -138,6 +138,8 @@ def share_lexicon(spark: SparkSession, words: list[str], tokenizer: str) -> str:
     """Compile ``words`` and send the file to every executor, present or future. Returns its name."""
     data = Lexicon.compile(dict(zip(words, WordMerger(tokenizer, False).merge(words)))).to_bytes()
     name = f"lexicon-{hashlib.sha256(data).hexdigest()[:24]}.bin"
+    if any(sent.endswith(f"/{name}") for sent in spark.sparkContext.listFiles):
+        return name  # the session has sent this very file before, and takes a name only once
     path = os.path.join(tempfile.mkdtemp(prefix="stockroom-lexicon-"), name)
     with open(path, "wb") as f:
         f.write(data)

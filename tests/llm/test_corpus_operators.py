@@ -84,6 +84,11 @@ def test_lexicon_encodes_and_decodes_like_the_tokenizer(docs):
         assert tuple(rows[i])[1:] == (len(ids), digest(" ".join(map(str, ids))), digest(decoded))
 
 
+def test_lexicon_can_be_sent_again(spark):
+    definition = tokenizer_json(None, "word_bpe_49k.json")
+    assert len({bpe_lexicon.share_lexicon(spark, ["sent", "twice"], definition) for _ in range(2)}) == 1
+
+
 def test_lexicon_numbers_words_in_order():
     words = ["a", "ab", "cab", "é", "tab", "tabs", "cabs"]
     lexicon = bpe_lexicon.Lexicon.compile({w: np.array([i]) for i, w in enumerate(words)})
