@@ -143,11 +143,13 @@ def monthly_scaffold(item: DataFrame, months: Sequence[Month]) -> DataFrame:
     )
 
 
-def period_totals(ledger: DataFrame, months: Sequence[Month]) -> DataFrame:
+def period_totals(ledger: DataFrame, months: Sequence[Month], items: DataFrame | None = None) -> DataFrame:
     """Per item, an array of per-period movement totals at reporting locations.
 
     Periods are the report months plus one period for everything earlier;
-    movements after the last report month are not read.
+    movements after the last report month are not read. ``items`` (``item_no``)
+    keeps the listed items: Spark filters the ledger itself if the list is small
+    enough to broadcast, and the few totals of each item otherwise.
     """
     first = month_start(months[0])
     end = next_month_start(months[-1])
@@ -169,6 +171,8 @@ def period_totals(ledger: DataFrame, months: Sequence[Month]) -> DataFrame:
         F.sum(F.when(q > 0, q)).cast(QTY).alias("inflow"),
         F.sum(F.when(q < 0, q)).cast(QTY).alias("outflow"),
     )
+    if items is not None:
+        per_period = per_period.join(items, "item_no", "left_semi")
     return per_period.groupBy("item_no").agg(
         F.collect_list(
             F.struct("period", "net", "n", "sales", "other_in", "inflow", "outflow")
@@ -280,18 +284,17 @@ def monthly_inventory_wide(
 
     ``items`` optionally restricts the build to a list of item numbers (the
     filter reaches both the item and the ledger scans) or to the items of a
-    DataFrame with an ``item_no`` column (a semi-join trims the ledger before
-    its de-duplication shuffle).
+    DataFrame with an ``item_no`` column (see :func:`period_totals`).
     """
+    keep = None
     if isinstance(items, DataFrame):
         keep = items.select("item_no")
         item = item.join(keep, "item_no", "left_semi")
-        ledger = ledger.join(keep, "item_no", "left_semi")
     elif items is not None:
         item = item.filter(in_list("item_no", items))
         ledger = ledger.filter(in_list("item_no", items))
     aged = aged_items(item, months)
-    per_item = period_totals(ledger, months)
+    per_item = period_totals(ledger, months, keep)
     joined = aged.join(per_item, "item_no", "left").join(highest_sku_price(sku), "item_no", "left")
     values = _month_values(F.col("periods"), F.col("month_start"))
     opening = values["opening"]

@@ -94,11 +94,11 @@ def store_sales_lines(
         & (F.col("posting_date") <= F.col("p_end")),
         "inner",
     )
-    known = in_period.join(item.select("item_no"), "item_no", "left_semi")
-    s = sku.select(
+    # Unknown items leave through the SKU cards, so that lines are joined once, by item and variant.
+    s = sku.join(item.select("item_no"), "item_no", "left_semi").select(
         F.col("item_no").alias("variant_item_no"), F.col("variant_code").alias("variant"), "color", "size"
     )
-    return known.join(
+    return in_period.join(
         s, (F.col("item_no") == F.col("variant_item_no")) & (F.col("variant_code") == F.col("variant")), "inner"
     )
 
@@ -113,11 +113,21 @@ def _memo_lookups(memo: DataFrame, strict: bool):
         by_ext = by_ext.filter(F.trim(ext) != "")
         by_web = by_web.filter(F.trim(ext) != "")
     return (
-        by_ext.select(F.col("posted_no").alias("b_no"), ext.alias("b_key")),
+        by_ext.filter(ext.isNotNull()).select(F.col("posted_no").alias("b_no"), ext.alias("b_key")),
         by_web.select(F.col("posted_no").alias("c_no"), ext.alias("c_key")),
     )
 
 
+def _header_key(value: Column, match_blank: bool = True) -> Column:
+    """Key for a lookup by ``value``. Headers without one match nothing and are dealt over all tasks."""
+    usable = value.isNotNull() if match_blank else F.trim(value) != ""
+    return F.struct(F.when(usable, value).alias("value"), F.when(usable, None).otherwise(F.col("document_no")).alias("spread"))
+
+
+def _memo_key(value: str) -> Column:
+    return F.struct(F.col(value).alias("value"), F.lit(None).cast("string").alias("spread"))
+
+
 def order_postings(invoice: DataFrame, memo: DataFrame) -> DataFrame:
     """Posted documents by order number: invoices by order, credit memos by return order."""
     return invoice.select("posted_no", F.col("order_no").alias("order_key"), "posting_date").unionByName(
@@ -142,11 +152,8 @@ def posted_documents(
     a = order_postings(invoice, memo).select(F.col("posted_no").alias("a_no"), F.col("order_key").alias("a_key"))
     b, c = _memo_lookups(memo, strict=not match_blank)
     h = header.select("document_no", "external_document_no", "web_order_id")
-    b_cond = F.col("external_document_no") == F.col("b_key")
-    c_cond = F.col("web_order_id") == F.col("c_key")
-    if not match_blank:
-        b_cond = b_cond & (F.trim("external_document_no") != "")
-        c_cond = c_cond & (F.trim("web_order_id") != "")
+    b_cond = _header_key(F.col("external_document_no"), match_blank) == _memo_key("b_key")
+    c_cond = _header_key(F.col("web_order_id"), match_blank) == _memo_key("c_key")
     joined = (
         h.join(a, F.col("document_no") == F.col("a_key"), "left")
         .join(b, b_cond, "left")
@@ -166,8 +173,8 @@ def posted_flags(header: DataFrame, invoice: DataFrame, memo: DataFrame) -> Data
     c_keys = c.select("c_key").distinct()
     flagged = (
         header.join(a_keys, F.col("document_no") == F.col("a_key"), "left")
-        .join(b_keys, F.col("external_document_no") == F.col("b_key"), "left")
-        .join(c_keys, F.col("web_order_id") == F.col("c_key"), "left")
+        .join(b_keys, _header_key(F.col("external_document_no")) == _memo_key("b_key"), "left")
+        .join(c_keys, _header_key(F.col("web_order_id")) == _memo_key("c_key"), "left")
     )
     posted = F.col("a_key").isNotNull() | F.col("b_key").isNotNull() | F.col("c_key").isNotNull()
     return flagged.select(*header.columns, posted.alias("posted"))
@@ -309,28 +316,25 @@ def orphan_sales_lines(header: DataFrame, line: DataFrame, item: DataFrame, sku:
 
 def headers_outside_store_period(header: DataFrame, store: DataFrame, company: str) -> DataFrame:
     """Headers whose location and date fit no period of their own store (open end allowed)."""
-    periods = (
-        store.filter(F.col("company") == company)
-        .groupBy(F.col("store_no").alias("s_store"))
-        .agg(F.collect_list(F.struct("location_code", "start_date", "end_date")).alias("periods"))
-    )
-    j = header.join(periods, F.col("store_no") == F.col("s_store"), "left")
-
-    def fits(p):
-        return (
-            (p["location_code"] == F.col("location_code"))
-            & (p["start_date"] <= F.col("posting_date"))
-            & (p["end_date"].isNull() | (F.col("posting_date") <= p["end_date"]))
-        )
-
-    inside = F.coalesce(F.exists("periods", fits), F.lit(False))
-    same_loc = F.coalesce(F.exists("periods", lambda p: p["location_code"] == F.col("location_code")), F.lit(False))
+    periods = store.filter(F.col("company") == company).select(
+        F.col("store_no").alias("p_store"), F.col("location_code").alias("p_location"), "start_date", "end_date"
+    )
+    at_place = (F.col("store_no") == F.col("p_store")) & (F.col("location_code") == F.col("p_location"))
+    in_time = (F.col("start_date") <= F.col("posting_date")) & (
+        F.col("end_date").isNull() | (F.col("posting_date") <= F.col("end_date"))
+    )
+    stores = periods.select(F.col("p_store").alias("s_store")).distinct()
     reason = (
         F.when(F.col("s_store").isNull(), "unknown_store")
-        .when(~same_loc, "wrong_location")
+        .when(F.col("p_store").isNull(), "wrong_location")
         .otherwise("outside_period")
     )
-    return j.filter(~inside).select("document_no", "store_no", "location_code", "posting_date", reason.alias("reason"))
+    return (
+        header.join(periods, at_place & in_time, "left_anti")
+        .join(stores, F.col("store_no") == F.col("s_store"), "left")
+        .join(periods.select("p_store", "p_location").distinct(), at_place, "left")
+        .select("document_no", "store_no", "location_code", "posting_date", reason.alias("reason"))
+    )
 
 
 def top_items_by_store(header: DataFrame, line: DataFrame, top: int = 5) -> DataFrame:
@@ -356,9 +360,10 @@ def distinct_items_by_store(header: DataFrame, line: DataFrame, relative_error:
 def size_mix_by_group(header: DataFrame, line: DataFrame, sku: DataFrame) -> DataFrame:
     """Each size's share of signed units sold within its product group."""
     with_header = line.join(header.select("document_no"), "document_no", "left_semi")
+    sold = with_header.groupBy("item_no", "variant_code").agg(F.sum(signed("quantity")).alias("units"))
     s = sku.select("item_no", "variant_code", "product_group_code", "size")
-    units = with_header.join(s, ["item_no", "variant_code"], "inner").groupBy("product_group_code", "size").agg(
-        F.sum(signed("quantity")).cast(MONEY).alias("units")
+    units = sold.join(s, ["item_no", "variant_code"], "inner").groupBy("product_group_code", "size").agg(
+        F.sum("units").cast(MONEY).alias("units")
     )
     total = F.sum("units").over(Window.partitionBy("product_group_code"))
     return units.withColumn("share", F.when(total != 0, F.col("units").cast("double") / total.cast("double")))

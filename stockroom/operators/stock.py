@@ -49,11 +49,13 @@ def stock_on_hand(
     if variants is not None:
         cond = cond & in_list("variant_code", variants, strip)
     moves = distinct_entries(ledger, cond, ["item_no", "location_code", "variant_code", "sku", "quantity"])
-    if isinstance(items, DataFrame):
-        moves = moves.join(items.select("item_no"), "item_no", "left_semi")
     balances = moves.groupBy("item_no", "location_code", "variant_code", "sku").agg(
         F.sum("quantity").alias("quantity")
     )
+    if isinstance(items, DataFrame):
+        # Spark moves this below the sums if the list is small enough to broadcast; otherwise
+        # only balances are dealt by item, never the movements of a very frequent one.
+        balances = balances.join(items.select("item_no"), "item_no", "left_semi")
     s = sku.select(
         F.col("sku").alias("s_sku"),
         F.col("variant_code").alias("s_variant"),

@@ -15,7 +15,7 @@ from stockroom.operators.ledger import reporting_locations
 from stockroom.plans.common import read_stored, tables
 from stockroom.sources.tables import TABLES, require_columns
 from stockroom.sources.writers import write_partitioned
-from stockroom.storage import job_path
+from stockroom.storage import ensure_checkpoint_dir, job_path
 
 BUILD_MONTHS = month_list((2024, 1), (2024, 4))
 HISTORY_MONTHS = month_list((2021, 1), (2024, 6))
@@ -164,18 +164,20 @@ def backfill_monthly_inventory(
     data_dir: str,
     months: Sequence[Month] = HISTORY_MONTHS,
     chunk_months: int = 12,
+    rebuild: Sequence[Month] = (),
 ) -> DataFrame:
     """Build the monthly stock table for the whole history, a chunk of months at a time.
 
     Months already in the stored table are not rebuilt, so a stopped backfill
-    resumes where it stopped. Each chunk is one ledger scan and one
+    resumes where it stopped; ``rebuild`` names stored months to compute anew,
+    for instance after late ledger entries. Each chunk is one ledger scan and one
     partitioned write. Returns the stored rows of ``months``.
     """
     item, sku, ledger = _inputs(spark, data_dir)
     _validated(item, sku, ledger)
     path = job_path(spark, "monthly_inventory_history", data_dir)
     done = _stored_months(spark, path)
-    todo = [m for m in months if tuple(m) not in done]
+    todo = [m for m in months if tuple(m) not in done or m in rebuild]
     for i in range(0, len(todo), chunk_months):
         chunk = _contiguous(todo[i : i + chunk_months])
         for part in chunk:
@@ -218,15 +220,17 @@ def refresh_inventory_month(
     Only that month's partition is replaced; the other months are left as
     stored. The recomputed rows must have one value per (item, year, month,
     measure), otherwise the refresh stops before writing anything. Rerunning
-    gives the same table. A stored table is built first if there is none.
+    gives the same table. Months of ``stored_months`` that are not stored yet are built first.
     Returns the whole stored table after the refresh.
     """
     item, sku, ledger = _inputs(spark, data_dir)
     _validated(item, sku, ledger)
     path = job_path(spark, "monthly_inventory_refresh", data_dir)
-    if not _stored_months(spark, path):
-        _store_months(spark, path, inv.monthly_inventory(item, sku, ledger, stored_months))
-    fresh = inv.monthly_inventory(item, sku, ledger, [tuple(month)])
+    done = _stored_months(spark, path)
+    for run in _contiguous([m for m in stored_months if tuple(m) not in done]):
+        _store_months(spark, path, inv.monthly_inventory(item, sku, ledger, run))
+    ensure_checkpoint_dir(spark)
+    fresh = inv.monthly_inventory(item, sku, ledger, [tuple(month)]).checkpoint()
     from stockroom.operators.merge import require_unique
 
     require_unique(fresh, ["item_no", "year", "month", "measure_name"], "refreshed month")
@@ -244,15 +248,20 @@ def age_report(
     collections: str = "BASIC,OFFICE,SUMMER",
     genders: str = "Nữ,Nam",
     months: Sequence[Month] = BUILD_MONTHS,
+    monthly: DataFrame | None = None,
 ) -> DataFrame:
-    """Filtered stock report for one year up to a month, by four list filters."""
+    """Filtered stock report for one year up to a month, by four list filters.
+
+    With ``monthly``, the table that :func:`build_monthly_inventory` stored, the ledger is not read.
+    """
     item, sku, ledger = _inputs(spark, data_dir)
     wanted = [m for m in months if m[0] == year and m[1] <= month]
     if not wanted:
         raise ValueError(f"no build month in {year} up to month {month}")
-    keep = inv.report_items(item, categories, product_groups, collections, genders).select("item_no")
-    monthly = inv.monthly_inventory(item, sku, ledger, wanted, items=keep)
-    return inv.inventory_age_report(monthly, item, categories, product_groups, collections, genders)
+    if monthly is None:
+        keep = inv.report_items(item, categories, product_groups, collections, genders).select("item_no")
+        monthly = inv.monthly_inventory(item, sku, ledger, wanted, items=keep)
+    return inv.inventory_age_report(_only_months(monthly, wanted), item, categories, product_groups, collections, genders)
 
 
 def history_of_item(
@@ -260,11 +269,12 @@ def history_of_item(
     data_dir: str,
     item_no: str = "10A00000000",
     months: Sequence[Month] = BUILD_MONTHS,
+    monthly: DataFrame | None = None,
 ) -> DataFrame:
-    """All monthly stock-table rows of one item, for checking its build."""
-    item, sku, ledger = _inputs(spark, data_dir)
-    monthly = inv.monthly_inventory(item, sku, ledger, months, items=[item_no])
-    return inv.item_history(monthly, item_no)
+    """All monthly stock-table rows of one item, from ``monthly`` (the stored table) if it is given."""
+    if monthly is None:
+        monthly = inv.monthly_inventory(*_inputs(spark, data_dir), months, items=[item_no])
+    return inv.item_history(_only_months(monthly, months), item_no)
 
 
 def aged_stock(spark: SparkSession, data_dir: str, months: Sequence[Month] = BUILD_MONTHS) -> DataFrame:
