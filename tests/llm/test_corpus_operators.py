@@ -129,9 +129,14 @@ def test_text_measures_and_line_rules(docs):
     assert rows[12].kept and not rows[9].kept and not rows[0].kept
 
 
-@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
-def test_jaccard_groups_equal_brute_force(spark, n, percent):
+@pytest.mark.parametrize("n, percent, frequent", [(3, 90, 0), (5, 80, 0), (3, 90, 0.7), (5, 80, 1)])
+def test_jaccard_groups_equal_brute_force(spark, monkeypatch, n, percent, frequent):
     rng = np.random.default_rng(n)
+    if frequent:  # as in a corpus that repeats most of its n-grams, with groups of many blocks
+        marked = rng.random(jaccard_join.COUNTERS) < frequent
+        monkeypatch.setattr(jaccard_join, "mark_frequent", lambda docs, n: marked)
+        monkeypatch.setattr(jaccard_join, "LIST_BLOCK", 8)
+        monkeypatch.setattr(jaccard_join, "SET_BLOCK", 700)
     base = [[f"w{x}" for x in rng.integers(0, 4000, size)] for size in (12, 60, 300)]
     texts = [None, "", "Same", "same", "other one"]
     for words in base:  # near copies with a few words changed each
