@@ -12,11 +12,13 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from stockroom.llm.word_encoding import WordMerger, lower
 #: Words in the lexicon: the most frequent ones of the corpus.
 LEXICON_WORDS = 65_536
 #: Words remembered per worker; past it the memory starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 
 def words_of(text: str) -> list[str]:
@@ -37,9 +39,20 @@ def words_of(text: str) -> list[str]:
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
     """The ``n`` most frequent words over all of ``docs``, ties by word."""
-    words = docs.select(F.explode(F.split(F.lower("text"), "[ \n]")).alias("word"))
-    counts = words.where("word != ''").groupBy("word").count().where("count > 1")
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+        batch = lambda: pa.record_batch([pa.array([*found], pa.string()), pa.array([*found.values()], pa.int64())], names=["word", "n"])
+        for part in slices(batches, "text"):
+            for text in texts(part):
+                found.update(words_of(text))
+            if len(found) > REMEMBERED_WORDS:
+                yield batch()
+                found.clear()
+        yield batch()
+
+    counts = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return [r.word for r in counts.where("n > 1 and word != ''").orderBy(F.desc("n"), "word").limit(n).collect()]
 
 
 class Lexicon:
@@ -148,33 +161,41 @@ def share_lexicon(spark: SparkSession, words: list[str], tokenizer: str) -> str:
 
 
 class WordCodec:
-    """Ids of a word as decimal text, and the word decoded from them."""
+    """Encodes texts to lists of ids, and writes ids as the text they stand for."""
 
     def __init__(self, tokenizer: str, lexicon: Lexicon):
         self.merger, self.lexicon = WordMerger(tokenizer, False), lexicon
         tk = self.merger.tokenizer
-        self.names = [tk.id_to_token(i) for i in range(tk.get_vocab_size())]
-        self.known: dict[str, tuple[str, str]] = {}
+        self.pieces = pa.array([f"{tk.id_to_token(i)} " for i in range(tk.get_vocab_size())], pa.large_string())
+        self.numerals = pa.array([f"{i} " for i in range(len(self.pieces))], pa.large_string())
+        self.known: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
         number = self.lexicon.find([w.encode() for w in words])
-        ids: list[np.ndarray] = [self.lexicon.ids[a:b] for a, b in zip(self.lexicon.first[number], self.lexicon.first[number + 1])]
-        new = np.flatnonzero(number < 0).tolist()
-        for i, x in zip(new, self.merger.merge([words[i] for i in new])):
-            ids[i] = x
-        for word, x in zip(words, ids):
-            own = x.tolist()
-            self.known[word] = " ".join(map(str, own)), " ".join([self.names[i] for i in own])
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
-        """For each text its ids, joined by a space, and what they decode to."""
-        if len(remember_in(self.known)) > REMEMBERED_WORDS:
-            self.known.clear()
+        for i in np.flatnonzero(number >= 0).tolist():
+            a, b = self.lexicon.first[number[i] : number[i] + 2]
+            self.known[words[i]] = self.lexicon.ids[a:b].astype(np.uint32).tobytes()
+        new = [words[i] for i in np.flatnonzero(number < 0).tolist()]
+        self.known.update(zip(new, (x.tobytes() for x in self.merger.merge(new))))
+
+    def encode(self, texts: list[str]) -> pa.LargeListArray:
+        known = remember_in(self.known)
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        known[""] = b""
         cut = [words_of(t) for t in texts]
-        self.learn([*set().union(*cut).difference(self.known)])
-        for words in cut:
-            found = [x for w in words if (x := self.known[w])[0]]
-            yield " ".join([x[0] for x in found]), " ".join([x[1] for x in found])
+        self.learn([*set().union(*cut).difference(known)])
+        ids = [b"".join(map(known.__getitem__, words)) for words in cut]
+        ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int64)
+        return pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.uint32))
+
+    @staticmethod
+    def spell(ids: pa.LargeListArray, names: pa.Array) -> list[memoryview]:
+        """The ``names`` of each list's ids, joined by a space, in UTF-8. Every name ends in a space."""
+        spelled = names.take(ids.values)
+        at = np.append(0, np.cumsum(pc.binary_length(spelled), dtype=np.int64))[ids.offsets].tolist()
+        text = memoryview(spelled.buffers()[2] or b"")
+        return [text[a : max(a, b - 1)] for a, b in zip(at, at[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -197,11 +218,10 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, with_text: bool = False)
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = word_codec(tokenizer, lexicon)
         for part in slices(batches, "text"):
-            rows = []
-            for ids, decoded in codec.encode(texts(part)):
-                digests = [hashlib.sha256(x.encode()).hexdigest() for x in (ids, decoded)]
-                rows.append((ids.count(" ") + 1 if ids else 0, *digests, *((ids, decoded) if with_text else ())))
-            n, *rest = zip(*rows)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n, pa.int64()), *map(pa.array, rest)], names)
+            ids = codec.encode(texts(part))
+            spelled = [codec.spell(ids, codec.numerals), codec.spell(ids, codec.pieces)]
+            digests = [pa.array([hashlib.sha256(x).hexdigest() for x in one]) for one in spelled]
+            whole = [pa.array([str(x, "utf-8") for x in one], pa.string()) for one in spelled] if with_text else []
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pc.list_value_length(ids), *digests, *whole], names)
 
     return docs.select("doc_id", "text").mapInArrow(code, schema)
