@@ -15,6 +15,7 @@ import tempfile
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import remember_in, slices, texts
+from stockroom.llm.common import remember_in, slices, stored, texts
 from stockroom.llm.word_encoding import WordMerger, lower
 
 #: Words in the lexicon: the most frequent ones of the corpus.
@@ -38,7 +39,11 @@ def words_of(text: str) -> list[str]:
 
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent words over all of ``docs``, ties by word."""
+    """The most frequent words over all of ``docs``, at most ``n``.
+
+    Words are taken by classes of about equal frequency, as long as a whole class fits, so
+    that no more than ``n`` words reach the driver from however many tasks.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
@@ -52,7 +57,10 @@ def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[str]:
         yield batch()
 
     counts = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.where("n > 1 and word != ''").orderBy(F.desc("n"), "word").limit(n).collect()]
+    counts = stored(counts.where("n > 1 and word != ''").withColumn("class", F.floor(F.log2("n") * 16)), "word-counts")
+    classes = counts.groupBy("class").count().orderBy(F.desc("class")).collect()  # 16 for each doubling
+    fitting = [r["class"] for r, total in zip(classes, accumulate(r["count"] for r in classes)) if total <= n]
+    return [r.word for r in counts.where(F.col("class") >= fitting[-1]).select("word").collect()] if fitting else []
 
 
 class Lexicon:

@@ -84,6 +84,12 @@ def test_lexicon_encodes_and_decodes_like_the_tokenizer(docs):
         assert tuple(rows[i])[1:] == (len(ids), digest(" ".join(map(str, ids))), digest(decoded))
 
 
+def test_frequent_words_come_by_whole_classes(spark):
+    text = "a A a a a a a a b b b b c\nc d d e"
+    frame = spark.createDataFrame([(text,), (None,), ("",)], "text string")
+    assert [sorted(bpe_lexicon.frequent_words(frame, n)) for n in (0, 1, 2, 3, 4, 9)] == [[], ["a"], ["a", "b"], ["a", "b"], ["a", "b", "c", "d"], ["a", "b", "c", "d"]]
+
+
 def test_lexicon_can_be_sent_again(spark):
     definition = tokenizer_json(None, "word_bpe_49k.json")
     assert len({bpe_lexicon.share_lexicon(spark, ["sent", "twice"], definition) for _ in range(2)}) == 1
