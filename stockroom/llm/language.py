@@ -1,10 +1,12 @@
 """Language of mixed texts: script ranges, word scores and a Viterbi path.
 
-Training counts the three-letter grams of words for each language on a bounded sample of
-labelled documents. A word's script leaves only the languages that are written in it;
-its grams then score those. A Viterbi path with a penalty for each switch labels spans
-of words, so a quotation gets its own label and a stray foreign word does not. The
-document's language is the one whose spans hold most letters.
+Words are cut where their script changes and into pieces of bounded length, so that a
+paragraph written without spaces counts as much as one with them. Training counts the
+three-letter grams of pieces for each language on a bounded sample of labelled documents.
+A piece's script leaves only the languages that are written in it; its grams then score
+those. A Viterbi path with a penalty for each switch labels spans of pieces, so a quotation
+gets its own label and a stray foreign word does not. The document's language is the one
+whose spans hold most letters.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,12 @@ TRAINING_DOCUMENTS = 20_000
 GRAMS = 200_000
 #: Log-odds that a span of another language must win to be worth a switch.
 SWITCH_PENALTY = 12.0
-#: Most that a single word counts against a language.
-WORST_WORD = -6.0
+#: Most that a single piece counts against a language.
+WORST_PIECE = -6.0
 UNKNOWN = "und"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_PIECES = 600_000
+#: Pieces that are scored at once.
+SCORED_PIECES = 1 << 16
 
 #: First and last code point of the letters of each script.
 SCRIPTS = {
@@ -45,7 +50,18 @@ SCRIPTS = {
     "kana": ((0x3040, 0x30FF),),
     "han": ((0x3400, 0x4DBF), (0x4E00, 0x9FFF)),
 }
+#: Scripts that put spaces between words, and the most letters of a piece in these and in all others.
+SPACED = {"latin", "greek", "cyrillic", "armenian", "hebrew", "arabic", "devanagari", "hangul"}
+SPACED_LETTERS, UNSPACED_LETTERS = 64, 4
+_RANGES = {s: "".join(f"{chr(a)}-{chr(b)}" for a, b in ranges) for s, ranges in SCRIPTS.items()}
+#: Matches one piece after the other in a word's letters; Python and Java read it alike.
+PIECE = "|".join(
+    [f"[{r}]{{1,{SPACED_LETTERS if s in SPACED else UNSPACED_LETTERS}}}" for s, r in _RANGES.items()]
+    + [f"[^{''.join(_RANGES.values())}]{{1,{UNSPACED_LETTERS}}}"]
+)
 _NO_LETTER = re.compile(r"[\W\d_]+")
+#: What ``str.split`` takes for white space, as Java writes it.
+_SPACE = r"\s\p{Z}\x1c-\x1f\x85"
 
 
 @lru_cache(maxsize=1 << 16)
@@ -53,8 +69,17 @@ def script_of(letter: str) -> str:
     return next((s for s, ranges in SCRIPTS.items() if any(a <= ord(letter) <= b for a, b in ranges)), "other")
 
 
+def pieces_of(word: str) -> list[str]:
+    """The letters of ``word`` in pieces of one script each; one empty piece if it has none."""
+    word = word.lower()
+    return _pieces(word if word.isalpha() else _NO_LETTER.sub("", word)) or [""]
+
+
+_pieces = re.compile(PIECE).findall
+
+
 class LanguageModel:
-    """Scores words for each language, and remembers them."""
+    """Scores the pieces of words for each language, and remembers them."""
 
     def __init__(self, languages: tuple[str, ...], grams: tuple[tuple[str, tuple[int, ...]], ...]):
         self.languages = languages
@@ -70,40 +95,47 @@ class LanguageModel:
         self.allowed = {s: c > 0.01 * total for s, c in written.items()}
         self.none = np.zeros(len(languages), bool)
         self.known: dict[str, int] = {}
-        self.table, self.letters = np.zeros((0, len(languages)), np.float32), np.zeros(0, np.int64)
-
-    def score(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Log-probability of each language given each word alone, and the words' letters."""
-        letters = [(w if w.isalpha() else _NO_LETTER.sub("", w)).lower() for w in words]
-        size = np.array([*map(len, letters)], np.int64)
-        scores = np.zeros((len(words), len(self.languages)), np.float32)
-        fits = np.array([self.allowed.get(script_of(x[0]), self.none) if x else self.none for x in letters], bool).reshape(scores.shape)
-        known = np.flatnonzero(fits.any(1))
-        if len(known):
-            padded = [f"^{letters[i][:64]}$" for i in known.tolist()]
+        self.table = np.zeros((0, len(languages)), np.float32)
+        #: For each row of ``table``: letters, letters in a script of some language, and pieces of the word that starts there.
+        self.sizes = np.zeros((0, 3), np.int64)
+
+    def score(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each language given each piece alone, and whether any is written in its script."""
+        scores = np.zeros((len(pieces), len(self.languages)), np.float32)
+        fits = np.array([self.allowed.get(script_of(x[0]), self.none) if x else self.none for x in pieces], bool).reshape(scores.shape)
+        written = fits.any(1)
+        known = np.flatnonzero(written)
+        for start in range(0, len(known), SCORED_PIECES):
+            part = known[start : start + SCORED_PIECES]
+            padded = [f"^{pieces[i]}$" for i in part.tolist()]
             rows = [self.row.get(p[i : i + 3], -1) for p in padded for i in range(len(p) - 2)]
             ends = np.cumsum([len(p) - 2 for p in padded])
             total = np.add.reduceat(self.weights[rows], np.append(0, ends[:-1]))
-            total[~fits[known]] = -np.inf
+            total[~fits[part]] = -np.inf
             total -= total.max(1, keepdims=True)
-            scores[known] = np.maximum(total - np.log(np.exp(total).sum(1, keepdims=True)), WORST_WORD)
-        return scores, size
+            scores[part] = np.maximum(total - np.log(np.exp(total).sum(1, keepdims=True)), WORST_PIECE)
+        return scores, written
 
     def lookup(self, words: list[list[str]]) -> list[np.ndarray]:
-        """Rows of ``table`` and ``letters`` for each text's words."""
-        if len(remember_in(self.known)) > REMEMBERED_WORDS:
+        """For each text the rows of ``table`` and ``sizes`` where its words start."""
+        if not remember_in(self.known) or len(self.sizes) > REMEMBERED_PIECES:
             self.known.clear()
-        if not self.known:
-            self.table, self.letters = self.table[:0].copy(), self.letters[:0].copy()
+            self.table, self.sizes = self.table[:0].copy(), self.sizes[:0].copy()
         if new := [*set().union(*words).difference(self.known)]:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            scores, letters = self.score(new)
-            self.table, self.letters = np.concatenate([self.table, scores]), np.concatenate([self.letters, letters])
+            cut = [*map(pieces_of, new)]
+            pieces, n = [*chain.from_iterable(cut)], np.array([*map(len, cut)])
+            first = np.cumsum(n) - n
+            self.known.update(zip(new, (first + len(self.sizes)).tolist()))
+            scores, written = self.score(pieces)
+            letters = np.array([*map(len, pieces)], np.int64)
+            sizes = np.stack([letters, letters * written, np.ones_like(letters)], 1)
+            sizes[first, 2] = n
+            self.table, self.sizes = np.concatenate([self.table, scores]), np.concatenate([self.sizes, sizes])
         return [np.fromiter(map(self.known.__getitem__, w), np.int64, len(w)) for w in words]
 
 
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
-    """The language of each word on the path of highest total score, less ``penalty`` a switch."""
+    """The language of each piece on the path of highest total score, less ``penalty`` a switch."""
     total = scores.sum(0)
     best = int(total.argmax())
     # If no span of another language wins half a switch, no path with switches can win.
@@ -132,9 +164,11 @@ def train(docs: DataFrame, learn_from: Column | None = None, sample: int = TRAIN
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.lit(True) if learn_from is None else learn_from))
     share = min(1.0, sample / max(1, rows.select("doc_id").count()))
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else rows
-    words = chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
-    padded = words.groupBy("lang", "word").count().withColumn("word", F.concat(F.lit("^"), F.substring("word", 1, 64), F.lit("$")))
-    cut = F.transform(F.sequence(F.lit(1), F.length("word") - 2), lambda i: F.substring(F.col("word"), i, F.lit(3)))
+    letters = F.regexp_replace(F.lower("text"), rf"[^\p{{L}}{_SPACE}]+", "")
+    words = chosen.select("lang", F.explode(F.split(letters, f"[{_SPACE}]+")).alias("word")).where("word != ''")
+    pieces = words.groupBy("lang", "word").count().withColumn("piece", F.explode(F.regexp_extract_all("word", F.lit(PIECE), F.lit(0))))
+    padded = pieces.withColumn("piece", F.concat(F.lit("^"), "piece", F.lit("$")))
+    cut = F.transform(F.sequence(F.lit(1), F.length("piece") - 2), lambda i: F.substring(F.col("piece"), i, F.lit(3)))
     grams = padded.select("lang", "count", F.explode(cut).alias("gram")).groupBy("gram", "lang").agg(F.sum("count").alias("n"))
     by_gram = grams.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"), F.sum("n").alias("total"))
     found = [(r.gram, r.n) for r in by_gram.orderBy(F.desc("total"), "gram").limit(GRAMS).collect()]
@@ -153,25 +187,33 @@ def identify(docs: DataFrame, model: tuple, penalty: float = SWITCH_PENALTY) ->
     Returns ``doc_id``, ``lang_pred``, ``score`` (0 to 1: the share of letters in spans of
     that language, times how certain the words of those spans make it) and
     ``spans`` (``lang``, ``start`` and ``n_words``, words being separated by white space).
-    Texts that are null or have no letter are ``und`` with score 0, and so is every text
-    if nothing was learned. Every input row gives one row.
+    A word in which the language changes belongs to the spans on both sides. Letters in a
+    script that no learned language is written in count for none. Texts without other
+    letters are ``und`` with score 0, and so is every text if nothing was learned. Every
+    input row gives one row.
     """
     languages, grams = model
     schema = "doc_id bigint, lang_pred string, score double, spans array<struct<lang: string, start: int, n_words: int>>"
     types = [pa.int64(), pa.string(), pa.float64(), pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("n_words", pa.int32())]))]
 
     def label(words: list[str], rows: np.ndarray, m: LanguageModel) -> tuple:
-        letters = m.letters[rows]
-        if not languages or not letters.sum():
+        letters, written, n = m.sizes[rows].T
+        word = None
+        if n.max(initial=1) > 1:  # some words have several pieces, in rows that follow each other
+            word = np.repeat(np.arange(len(n)), n)
+            rows = np.arange(len(word)) + np.repeat(rows - np.cumsum(n) + n, n)
+            letters, written, _ = m.sizes[rows].T
+        if not languages or not written.any():
             return UNKNOWN, 0.0, []
         scores = m.table[rows]
         path = best_path(scores, penalty)
-        held = np.bincount(path, weights=letters, minlength=len(languages))
+        held = np.bincount(path, weights=written, minlength=len(languages))
         best = int(held.argmax())
         total = scores[path == best].sum(0, dtype=np.float64)
         certain = 1 / np.exp(np.minimum(total - total[best], 50)).sum()
         edges = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
-        spans = [{"lang": languages[path[a]], "start": a, "n_words": b - a} for a, b in zip(edges, edges[1:])]
+        at = [(a, b - 1) if word is None else (int(word[a]), int(word[b - 1])) for a, b in zip(edges, edges[1:])]
+        spans = [{"lang": languages[path[e]], "start": a, "n_words": b - a + 1} for e, (a, b) in zip(edges, at)]
         return languages[best], float(held[best] / letters.sum() * certain), spans
 
     def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -213,6 +213,26 @@ def test_language_on_held_out_documents(spark, sf001, docs):
     assert all((odd[i].lang_pred, odd[i].score) == ("und", 0.0) for i in range(4))
 
 
+def test_language_of_text_without_spaces(spark):
+    # Made up for the test: letters in random order from a few that each language uses.
+    rng = np.random.default_rng(4)
+    letters = {"zh": "的一是不了人我在有他这中大来上国", "ja": "のはをにがでとた日本語学生私", "th": "กขคงจชซดตถทนบปผพ", "en": "etaoinshrdlu"}
+    draw = lambda lang, n: "".join(rng.choice([*letters[lang]], n))
+    learned = [(i, " ".join(draw(lang, 6 if lang == "en" else 300) for _ in range(40)), lang) for i, lang in enumerate([*letters] * 5)]
+    model = language.train(spark.createDataFrame(learned, "doc_id bigint, text string, lang string"))
+    english = " ".join(draw("en", 6) for _ in range(3))
+    texts = {
+        f"{english} {draw('zh', 1000)}": ["en", "zh"], f"Saturn{draw('zh', 300)}": ["zh"], f"{draw('th', 200)} {english}": ["th", "en"],
+        draw("zh", 200) + draw("ja", 300): ["zh", "ja"], f"{english} {'ж' * 1000}": ["en"], "ж" * 1000: [],
+    }
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    rows = [r for r in language.identify(frame, model).orderBy("doc_id").collect()]
+    assert [[s.lang for s in r.spans] for r in rows] == [*texts.values()]
+    assert [r.lang_pred for r in rows] == ["zh", "zh", "th", "ja", "en", "und"]
+    assert [(s.start, s.n_words) for s in rows[0].spans + rows[3].spans] == [(0, 3), (3, 1), (0, 1), (0, 1)]
+    assert all(r.score > 0.5 for r in rows[:4]) and rows[4].score < 0.1 and rows[5].score == 0
+
+
 def test_empty_table(spark, docs):
     none, word = docs.where("false"), tokenizer_json(None, "word_bpe_49k.json")
     folder = scratch_path(spark, "test")
