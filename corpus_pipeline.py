@@ -42,8 +42,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 1024."""
-    return packing.pack_documents(docs, tokenizer_json(None, "byte_bpe_50k.json"))
+    """The tokens of every document and their place in sequences of 1024."""
+    return packing.pack_documents(docs, tokenizer_json(None, "byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stockroom.llm import backoff_scores, bpe_lexicon, jaccard_join, language, line_quality, packing, piece_counts, pivot_search, token_files, url_filter
 from stockroom.llm.common import scratch_path, tokenizer_json
 from stockroom.llm.word_encoding import TextEncoder
@@ -64,6 +65,14 @@ def test_packing_covers_each_id_once_with_little_room(docs):
     assert 64 * len(sequences) < 1.03 * sum(map(len, ids.values())) + 3 * 64
 
 
+def test_pipeline_returns_the_packed_ids(spark, docs):
+    whole, found = Tokenizer.from_str(tokenizer_json(None, "byte_bpe_50k.json")), defaultdict(list)
+    for r in corpus_pipeline.pack(spark, docs, "").collect():
+        found[r.doc_id].append((r.start, bytes(r.ids)))
+    for i, t in enumerate(TEXTS):
+        assert b"".join(x for _, x in sorted(found[i])) == np.array([*whole.encode(t or "").ids, 0], "<u4").tobytes()
+
+
 def test_token_files_round_trip(spark, docs):
     definition, folder = tokenizer_json(None, "word_bpe_49k.json"), scratch_path(spark, "test")
     rows = by_id(token_files.read_documents(token_files.write_token_files(docs, folder, definition, length=16), folder))
