@@ -11,21 +11,22 @@ whose spans hold most letters.
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import remember_in, slices, texts
+from stockroom.llm.common import remember_in, slices, stored, texts
 
-#: Labelled documents that training reads at most, chosen by a hash of their id.
+#: Labelled documents that training reads of all languages together, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
-#: Grams in a model at most, the most frequent ones.
+#: Documents that it reads of each language in any case, or all if there are fewer.
+LANGUAGE_DOCUMENTS = 2_000
+#: Grams in a model at most: those with the highest share of any one language's grams.
 GRAMS = 200_000
 #: Log-odds that a span of another language must win to be worth a switch.
 SWITCH_PENALTY = 12.0
@@ -34,7 +35,7 @@ WORST_PIECE = -6.0
 UNKNOWN = "und"
 REMEMBERED_PIECES = 600_000
 #: Pieces that are scored at once.
-SCORED_PIECES = 1 << 16
+SCORED_PIECES = 1 << 14
 
 #: First and last code point of the letters of each script.
 SCRIPTS = {
@@ -54,28 +55,44 @@ SCRIPTS = {
 SPACED = {"latin", "greek", "cyrillic", "armenian", "hebrew", "arabic", "devanagari", "hangul"}
 SPACED_LETTERS, UNSPACED_LETTERS = 64, 4
 _RANGES = {s: "".join(f"{chr(a)}-{chr(b)}" for a, b in ranges) for s, ranges in SCRIPTS.items()}
-#: Matches one piece after the other in a word's letters; Python and Java read it alike.
+#: Matches one piece after the other in a word's letters.
 PIECE = "|".join(
     [f"[{r}]{{1,{SPACED_LETTERS if s in SPACED else UNSPACED_LETTERS}}}" for s, r in _RANGES.items()]
     + [f"[^{''.join(_RANGES.values())}]{{1,{UNSPACED_LETTERS}}}"]
 )
-_NO_LETTER = re.compile(r"[\W\d_]+")
 #: What ``str.split`` takes for white space, as Java writes it.
 _SPACE = r"\s\p{Z}\x1c-\x1f\x85"
 
 
-@lru_cache(maxsize=1 << 16)
-def script_of(letter: str) -> str:
-    return next((s for s, ranges in SCRIPTS.items() if any(a <= ord(letter) <= b for a, b in ranges)), "other")
+@lru_cache(maxsize=1)
+def script_numbers() -> np.ndarray:
+    """The script of every code point by its place in ``SCRIPTS``, one more for other letters, -1 for what is no letter."""
+    letter = np.fromiter(map(str.isalpha, map(chr, range(sys.maxunicode + 1))), bool)
+    table = np.where(letter, len(SCRIPTS), -1).astype(np.int8)
+    for i, ranges in enumerate(SCRIPTS.values()):
+        for a, b in ranges:
+            table[a : b + 1][letter[a : b + 1]] = i
+    return table
 
 
-def pieces_of(word: str) -> list[str]:
-    """The letters of ``word`` in pieces of one script each; one empty piece if it has none."""
-    word = word.lower()
-    return _pieces(word if word.isalpha() else _NO_LETTER.sub("", word)) or [""]
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
 
 
-_pieces = re.compile(PIECE).findall
+def _keys(before: np.ndarray, letter: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return before << 42 | letter << 21 | after
+
+
+def cut_words(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The letters of ``words`` as code points, the word of each, and where pieces start, cut as by ``PIECE``."""
+    codes = _codes("\n".join(words).lower())
+    script, word = script_numbers()[codes], np.cumsum(codes == ord("\n"))
+    letter = script >= 0
+    codes, script, word = codes[letter], script[letter], word[letter]
+    runs = np.flatnonzero((np.diff(word, prepend=-1) != 0) | (np.diff(script, prepend=-1) != 0))
+    place = np.arange(len(codes)) - np.repeat(runs, np.diff(runs, append=len(codes)))
+    most = np.array([SPACED_LETTERS if s in SPACED else UNSPACED_LETTERS for s in [*SCRIPTS, "other"]])
+    return codes, word, np.flatnonzero(place % most[script] == 0)
 
 
 class LanguageModel:
@@ -83,37 +100,40 @@ class LanguageModel:
 
     def __init__(self, languages: tuple[str, ...], grams: tuple[tuple[str, tuple[int, ...]], ...]):
         self.languages = languages
-        counts = np.array([c for _, c in grams], np.float64).reshape(-1, len(languages)) + 0.5
-        unseen = np.full((1, len(languages)), 0.5)
-        self.weights = np.log(np.concatenate([counts, unseen]) / counts.sum(0))  # the last row is for other grams
-        self.row = {g: i for i, (g, _) in enumerate(grams)}
-        written: dict[str, np.ndarray] = {}
-        for g, c in grams:
-            for script in {script_of(x) for x in g if x not in "^$"}:
-                written[script] = written.get(script, 0) + np.array(c, np.float64)
-        total = sum(written.values(), np.ones(len(languages)))
-        self.allowed = {s: c > 0.01 * total for s, c in written.items()}
-        self.none = np.zeros(len(languages), bool)
+        counts = np.array([c for _, c in grams], np.float64).reshape(len(grams), len(languages))
+        letters = _codes("".join(g for g, _ in grams)).reshape(-1, 3)
+        keys = _keys(*letters.T)
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)  # the last row is for other grams
+        likely = np.concatenate([counts[order], np.zeros((1, len(languages)))]) + 0.5
+        self.weights = np.log(likely / likely[:-1].sum(0))
+        written = np.zeros((len(SCRIPTS) + 1, len(languages)))
+        np.add.at(written, script_numbers()[letters[:, 1]], counts)
+        self.allowed = written > 0.01 * (written.sum(0) + 1)
         self.known: dict[str, int] = {}
         self.table = np.zeros((0, len(languages)), np.float32)
         #: For each row of ``table``: letters, letters in a script of some language, and pieces of the word that starts there.
         self.sizes = np.zeros((0, 3), np.int64)
 
-    def score(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def score(self, codes: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of each language given each piece alone, and whether any is written in its script."""
-        scores = np.zeros((len(pieces), len(self.languages)), np.float32)
-        fits = np.array([self.allowed.get(script_of(x[0]), self.none) if x else self.none for x in pieces], bool).reshape(scores.shape)
-        written = fits.any(1)
-        known = np.flatnonzero(written)
-        for start in range(0, len(known), SCORED_PIECES):
-            part = known[start : start + SCORED_PIECES]
-            padded = [f"^{pieces[i]}$" for i in part.tolist()]
-            rows = [self.row.get(p[i : i + 3], -1) for p in padded for i in range(len(p) - 2)]
-            ends = np.cumsum([len(p) - 2 for p in padded])
-            total = np.add.reduceat(self.weights[rows], np.append(0, ends[:-1]))
-            total[~fits[part]] = -np.inf
+        before, after = np.roll(codes, 1), np.roll(codes, -1)
+        before[start], after[start - 1] = ord("^"), ord("$")
+        keys = _keys(before, codes, after)
+        fits = self.allowed[script_numbers()[codes[start]]]
+        written, scores = fits.any(1), np.zeros(fits.shape, np.float32)
+        fits[~written] = True
+        ends = np.append(start, len(codes))
+        for a in range(0, len(start), SCORED_PIECES):
+            b = min(a + SCORED_PIECES, len(start))
+            own = keys[ends[a] : ends[b]]
+            rows = np.searchsorted(self.keys, own)
+            rows[self.keys[rows] != own] = len(self.keys) - 1
+            total = np.add.reduceat(self.weights[rows], start[a:b] - start[a])
+            total[~fits[a:b]] = -np.inf
             total -= total.max(1, keepdims=True)
-            scores[part] = np.maximum(total - np.log(np.exp(total).sum(1, keepdims=True)), WORST_PIECE)
+            scores[a:b] = np.maximum(total - np.log(np.exp(total).sum(1, keepdims=True)), WORST_PIECE)
+        scores[~written] = 0
         return scores, written
 
     def lookup(self, words: list[list[str]]) -> list[np.ndarray]:
@@ -122,13 +142,17 @@ class LanguageModel:
             self.known.clear()
             self.table, self.sizes = self.table[:0].copy(), self.sizes[:0].copy()
         if new := [*set().union(*words).difference(self.known)]:
-            cut = [*map(pieces_of, new)]
-            pieces, n = [*chain.from_iterable(cut)], np.array([*map(len, cut)])
+            codes, word, start = cut_words(new)
+            n = np.bincount(word[start], minlength=len(new))
+            row = np.arange(len(start)) + np.cumsum(n == 0)[word[start]]  # a word without letters has a row too
+            n = np.maximum(n, 1)
             first = np.cumsum(n) - n
             self.known.update(zip(new, (first + len(self.sizes)).tolist()))
-            scores, written = self.score(pieces)
-            letters = np.array([*map(len, pieces)], np.int64)
-            sizes = np.stack([letters, letters * written, np.ones_like(letters)], 1)
+            scores, sizes = np.zeros((n.sum(), len(self.languages)), np.float32), np.zeros((n.sum(), 3), np.int64)
+            if self.languages and len(start):
+                scores[row], written = self.score(codes, start)
+                sizes[row, 0] = np.diff(start, append=len(codes))
+                sizes[row, 1] = sizes[row, 0] * written
             sizes[first, 2] = n
             self.table, self.sizes = np.concatenate([self.table, scores]), np.concatenate([self.sizes, sizes])
         return [np.fromiter(map(self.known.__getitem__, w), np.int64, len(w)) for w in words]
@@ -156,22 +180,36 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
+def _of_language(numbers: dict[str, float]) -> Column:
+    """The number that belongs to the row's ``lang``."""
+    return F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("lang")]
+
+
 def train(docs: DataFrame, learn_from: Column | None = None, sample: int = TRAINING_DOCUMENTS) -> tuple:
     """Languages and gram counts from labelled rows of ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    At most about ``sample`` rows are read for it, chosen by a hash of ``doc_id``.
+    About ``sample`` rows are read for it, chosen by a hash of ``doc_id``, and more of the
+    languages that would have fewer than ``LANGUAGE_DOCUMENTS`` among them.
     """
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.lit(True) if learn_from is None else learn_from))
-    share = min(1.0, sample / max(1, rows.select("doc_id").count()))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else rows
+    size = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not size:
+        return (), ()
+    share = {x: max(sample / sum(size.values()), LANGUAGE_DOCUMENTS / n) for x, n in size.items()}
+    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * _of_language(share))
     letters = F.regexp_replace(F.lower("text"), rf"[^\p{{L}}{_SPACE}]+", "")
     words = chosen.select("lang", F.explode(F.split(letters, f"[{_SPACE}]+")).alias("word")).where("word != ''")
     pieces = words.groupBy("lang", "word").count().withColumn("piece", F.explode(F.regexp_extract_all("word", F.lit(PIECE), F.lit(0))))
     padded = pieces.withColumn("piece", F.concat(F.lit("^"), "piece", F.lit("$")))
     cut = F.transform(F.sequence(F.lit(1), F.length("piece") - 2), lambda i: F.substring(F.col("piece"), i, F.lit(3)))
     grams = padded.select("lang", "count", F.explode(cut).alias("gram")).groupBy("gram", "lang").agg(F.sum("count").alias("n"))
-    by_gram = grams.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"), F.sum("n").alias("total"))
-    found = [(r.gram, r.n) for r in by_gram.orderBy(F.desc("total"), "gram").limit(GRAMS).collect()]
+    grams = stored(grams, "language-grams")
+    total = {r.lang: float(r.n) for r in grams.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    if not total:
+        return (), ()
+    most = F.max(F.col("n") / _of_language(total)).alias("share")
+    by_gram = grams.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"), most)
+    found = [(r.gram, r.n) for r in by_gram.orderBy(F.desc("share"), "gram").limit(GRAMS).collect()]
     languages = tuple(sorted({x for _, n in found for x in n}))
     return languages, tuple((g, tuple(n.get(x, 0) for x in languages)) for g, n in found)
 

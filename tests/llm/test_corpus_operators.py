@@ -242,6 +242,28 @@ def test_language_of_text_without_spaces(spark):
     assert all(r.score > 0.5 for r in rows[:4]) and rows[4].score < 0.1 and rows[5].score == 0
 
 
+def test_words_are_cut_alike_in_training_and_labelling():
+    rng = np.random.default_rng(6)  # made up for the test: words of mixed scripts
+    words = ["".join(rng.choice([*"abéßжя中文のがกขأب한글ქართ𠀀"], rng.integers(1, 9)).repeat(rng.integers(1, 80))) for _ in range(500)]
+    codes, word, start = language.cut_words(words)
+    found = [[] for _ in words]
+    for a, b in zip(start, [*start[1:], len(codes)]):
+        found[word[a]].append("".join(map(chr, codes[a:b])))
+    assert found == [re.findall(language.PIECE, w) for w in words]
+
+
+def test_rare_languages_are_learned(spark, monkeypatch):
+    # Made up for the test: random letters, one Greek and one Russian document among many English ones.
+    monkeypatch.setattr(language, "GRAMS", 400)
+    rng = np.random.default_rng(5)
+    letters = {"en": "etaoinshrdlu", "el": "αοιετσνη", "ru": "оеаинтср"}
+    text = lambda lang: " ".join("".join(rng.choice([*letters[lang]], 5)) for _ in range(30))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["en"] * 300 + ["el", "ru"])]
+    model = language.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample=20)
+    found = language.identify(spark.createDataFrame([(i, text(x)) for i, x in enumerate(letters)], "doc_id bigint, text string"), model)
+    assert [(r.lang_pred, r.score > 0.9) for r in found.orderBy("doc_id").collect()] == [("en", True), ("el", True), ("ru", True)]
+
+
 def test_empty_table(spark, docs):
     none, word = docs.where("false"), tokenizer_json(None, "word_bpe_49k.json")
     folder = scratch_path(spark, "test")
