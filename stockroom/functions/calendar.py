@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Month = tuple[int, int]
 
@@ -25,3 +29,9 @@ def month_start(month: Month) -> dt.date:
 def next_month_start(month: Month) -> dt.date:
     y, m = month
     return dt.date(y + 1, 1, 1) if m == 12 else dt.date(y, m + 1, 1)
+
+
+def months_array(months: Sequence[Month]) -> Column:
+    """The months as an array of ``year``, ``month`` and ``start`` (the first day)."""
+    listed = [(F.lit(y).cast("int").alias("year"), F.lit(m).cast("int").alias("month"), F.lit(month_start((y, m))).alias("start")) for y, m in months]
+    return F.array(*[F.struct(*m) for m in listed])

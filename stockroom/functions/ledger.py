@@ -33,6 +33,12 @@ def is_reporting_location(location: Column | str = "location_code") -> Column:
     return (retail | c.isin(list(EXTRA_REPORTING_LOCATIONS))) & ~(retail & c.endswith("L"))
 
 
+def is_shop(location: str = "location_code") -> Column:
+    """Retail stores and the online shop, without consignment stores and warehouses."""
+    c = F.col(location)
+    return (c.startswith("R") & ~c.endswith("L")) | (c == "ONLINE")
+
+
 def is_sale(entry_type: str = "entry_type", document_type: str = "document_type") -> Column:
     """Sales outflow: entry type 1 with a shipment (1) or blank (0) document."""
     return (F.col(entry_type) == 1) & F.col(document_type).isin(1, 0)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.ageing import age_class
-from stockroom.functions.calendar import Month, month_start, next_month_start
+from stockroom.functions.calendar import Month, month_start, months_array, next_month_start
 from stockroom.functions.ledger import is_other_inflow, is_sale
 from stockroom.functions.lists import ListParam, in_list
 from stockroom.functions.text import contains_folded
@@ -49,32 +49,12 @@ WOMEN_KEYWORD = "nữ"
 VALUE = "decimal(38,4)"
 _PRIOR = dt.date(1900, 1, 1)  # stands for "before the first report month"
 
-MONTHLY_COLUMNS = (
-    "item_age",
-    "first_receipt_date",
-    "item_no",
-    "season",
-    "category_code",
-    "product_group_code",
-    "measure_name",
-    "month",
-    "year",
-    "value",
-    "gender",
+MONTHLY_SCHEMA = (
+    "item_age string, first_receipt_date date, item_no string, season string, category_code string, "
+    f"product_group_code string, measure_name string, month int, year int, value {VALUE}, gender string"
 )
-
-
-def _months_array(months: Sequence[Month]) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(y).cast("int").alias("year"),
-                F.lit(m).cast("int").alias("month"),
-                F.lit(month_start((y, m))).alias("start"),
-            )
-            for y, m in months
-        ]
-    )
+MONTHLY_COLUMNS = tuple(column.split()[0] for column in MONTHLY_SCHEMA.split(", "))
+MONTHLY_KEY = ("item_no", "year", "month", "measure_name")
 
 
 def item_age(
@@ -117,7 +97,7 @@ def aged_items(
     base = item.filter(F.col("category_code").startswith(category_prefix)).filter(
         F.col("first_receipt_date").isNotNull()
     )
-    expanded = base.withColumn("m", F.explode(_months_array(months)))
+    expanded = base.withColumn("m", F.explode(months_array(months)))
     return (
         expanded.withColumn("item_age", age_class(F.col("m.start"), item_prefix=item_prefix))
         .filter(F.col("item_age").isNotNull())
@@ -205,7 +185,7 @@ def monthly_movements(ledger: DataFrame, months: Sequence[Month]) -> DataFrame:
     sums are NULL when nothing qualifying was posted within it.
     """
     per_item = period_totals(ledger, months)
-    exploded = per_item.select("item_no", "periods", F.explode(_months_array(months)).alias("m"))
+    exploded = per_item.select("item_no", "periods", F.explode(months_array(months)).alias("m"))
     values = _month_values(F.col("periods"), F.col("m.start"))
     return exploded.select(
         "item_no",
@@ -246,7 +226,7 @@ def retail_price(item: DataFrame, months: Sequence[Month]) -> DataFrame:
     """The item's current unit price repeated for every report month (there is no price history)."""
     return (
         item.filter(F.col("unit_price").isNotNull())
-        .select("item_no", "unit_price", F.explode(_months_array(months)).alias("m"))
+        .select("item_no", "unit_price", F.explode(months_array(months)).alias("m"))
         .select(
             "item_no",
             F.col("m.year").alias("year"),
@@ -463,7 +443,7 @@ def aged_stock_by_location(ledger: DataFrame, item: DataFrame, months: Sequence[
     start = F.col("m.start")
     before = F.filter("periods", lambda p: p["period"] < start)
     openings = (
-        pairs.select("item_no", "location_code", "periods", F.explode(_months_array(months)).alias("m"))
+        pairs.select("item_no", "location_code", "periods", F.explode(months_array(months)).alias("m"))
         .filter(F.size(before) > 0)
         .select(
             "item_no",

@@ -41,7 +41,7 @@ def ingest_ledger(spark: SparkSession, data_dir: str, target: str | None = None)
     write_quarantine(bad, f"{base}/quarantine", data_dir)
     dated = clean.withColumn("year", F.year("posting_date")).withColumn("month", F.month("posting_date"))
     merge_partitions(spark, f"{base}/clean", dated, ["entry_no"], ["year", "month"])
-    return read_merged(spark, f"{base}/clean", ["entry_no"]).select(
+    return read_merged(f"{base}/clean", dated, ["entry_no"]).select(
         *LEDGER_COLUMNS, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")
     )
 
@@ -63,7 +63,7 @@ def ingest_web_orders(spark: SparkSession, data_dir: str, target: str | None = N
     write_quarantine(bad, f"{base}/quarantine", data_dir)
     dated = clean.withColumn("order_year", F.year("order_date"))
     merge_partitions(spark, f"{base}/clean", dated, ["row_id"], ["order_year"])
-    return read_merged(spark, f"{base}/clean", ["row_id"]).select(
+    return read_merged(f"{base}/clean", dated, ["row_id"]).select(
         *WEB_COLUMNS, F.col("order_year").cast("int").alias("order_year")
     )
 
@@ -72,9 +72,10 @@ def ingest_sales_documents(spark: SparkSession, data_dir: str, target: str | Non
     """Load sales headers and lines; merge headers by document and lines by document and line.
 
     Lines whose document has no header (neither stored nor in this export)
-    are quarantined. Both tables are stored by posting month of the header;
-    a reloaded header carries its lines' month along. Returns the stored
-    lines with their header's store, location and posting date.
+    are quarantined. Both tables are stored by posting month of the header. If a
+    reloaded header has moved to another month, the lines of this export follow
+    it; stored lines that the export lacks stay where they are. Returns the
+    stored lines with their header's store, location and posting date.
     """
     header, line = tables(spark, data_dir, "order_header", "order_line")
     base = target or job_path(spark, "sales_documents_ingest", data_dir)
@@ -90,7 +91,7 @@ def ingest_sales_documents(spark: SparkSession, data_dir: str, target: str | Non
     write_quarantine(h_bad, f"{base}/quarantine_headers", data_dir)
     h_dated = h_clean.withColumn("year", F.year("posting_date")).withColumn("month", F.month("posting_date"))
     merge_partitions(spark, h_path, h_dated, ["document_no"], ["year", "month"])
-    stored_h = read_merged(spark, h_path, ["document_no"]).select("document_no", "year", "month")
+    stored_h = read_merged(h_path, h_dated, ["document_no"]).select("document_no", "year", "month")
 
     lines = line.select(*LINE_COLUMNS).dropDuplicates()
     placed = lines.join(stored_h, "document_no", "left")
@@ -98,6 +99,6 @@ def ingest_sales_documents(spark: SparkSession, data_dir: str, target: str | Non
     write_quarantine(l_bad.select(*LINE_COLUMNS, "reason"), f"{base}/quarantine_lines", data_dir)
     merge_partitions(spark, l_path, l_clean, ["document_no", "line_no"], ["year", "month"])
 
-    stored_lines = read_merged(spark, l_path, ["document_no"]).select(*LINE_COLUMNS)
-    headers = read_merged(spark, h_path, ["document_no"]).select("document_no", "store_no", "location_code", "posting_date")
+    stored_lines = read_merged(l_path, l_clean, ["document_no"]).select(*LINE_COLUMNS)
+    headers = read_merged(h_path, h_dated, ["document_no"]).select("document_no", "store_no", "location_code", "posting_date")
     return stored_lines.join(headers, "document_no", "inner")

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.ageing import age_class
-from stockroom.functions.calendar import Month, month_list
+from stockroom.functions.calendar import Month, month_list, months_array
 from stockroom.operators import inventory as inv
 from stockroom.operators.ledger import reporting_locations
-from stockroom.plans.common import read_stored, tables
+from stockroom.operators.merge import require_unique
+from stockroom.plans.common import tables
+from stockroom.sources.months import read_months, stored_months, write_months
 from stockroom.sources.tables import TABLES, require_columns
-from stockroom.sources.writers import write_partitioned
 from stockroom.storage import ensure_checkpoint_dir, job_path
 
 BUILD_MONTHS = month_list((2024, 1), (2024, 4))
 HISTORY_MONTHS = month_list((2021, 1), (2024, 6))
 
-SNAPSHOT_COLUMNS = ("item_no", "first_receipt_date", "item_age", "year", "month")
+SNAPSHOT = "item_no string, first_receipt_date date, item_age string, year int, month int"
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -51,7 +52,7 @@ def write_item_age_snapshots(
     snap = (
         item.filter(F.col("category_code").startswith("10"))
         .filter(F.col("first_receipt_date").isNotNull())
-        .withColumn("m", F.explode(inv._months_array(months)))
+        .withColumn("m", F.explode(months_array(months)))
         .select(
             "item_no",
             "first_receipt_date",
@@ -61,12 +62,8 @@ def write_item_age_snapshots(
         )
     )
     path = job_path(spark, "item_age_snapshot", data_dir)
-    write_partitioned(snap, path, ["year", "month"])
-    stored = read_stored(spark, path, SNAPSHOT_COLUMNS, ["year", "month"])
-    wanted = F.lit(False)
-    for y, m in months:
-        wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-    return stored.filter(wanted)
+    write_months(snap, path, months)
+    return read_months(spark, path, SNAPSHOT, "item_no", months)
 
 
 def scaffold(spark: SparkSession, data_dir: str, months: Sequence[Month] = BUILD_MONTHS) -> DataFrame:
@@ -111,18 +108,25 @@ def gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.item_gender(item)
 
 
-def _validated(item: DataFrame, sku: DataFrame, ledger: DataFrame) -> None:
+def validated_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Item card, SKU card and ledger, with every column a build relies on."""
+    item, sku, ledger = _inputs(spark, data_dir)
     require_columns(item, TABLES["item_card"], "item_card")
     require_columns(sku, TABLES["sku_card"], "sku_card")
     require_columns(ledger, TABLES["item_ledger"], "item_ledger")
+    return item, sku, ledger
 
 
-def _store_months(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    write_partitioned(rows, path, ["year", "month"])
+def read_monthly(spark: SparkSession, path: str, months: Sequence[Month] | None = None) -> DataFrame:
+    """The monthly stock table stored at ``path``, or some months of it."""
+    return read_months(spark, path, inv.MONTHLY_SCHEMA, "measure_name", months)
 
 
-def _read_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, inv.MONTHLY_COLUMNS, ["year", "month"])
+def fill_months(path: str, item: DataFrame, sku: DataFrame, ledger: DataFrame, months: Sequence[Month], chunk_months: int = 12) -> None:
+    """Build ``months`` and store them, a chunk at a time: one ledger scan and one write for each run of months."""
+    for i in range(0, len(months), chunk_months):
+        for run in _contiguous(months[i : i + chunk_months]):
+            write_months(inv.monthly_inventory(item, sku, ledger, run), path, run)
 
 
 def build_monthly_inventory(
@@ -134,11 +138,10 @@ def build_monthly_inventory(
     leaves the months stored earlier readable and unchanged. Returns the
     stored rows of the months built.
     """
-    item, sku, ledger = _inputs(spark, data_dir)
-    _validated(item, sku, ledger)
+    item, sku, ledger = validated_inputs(spark, data_dir)
     path = job_path(spark, "monthly_inventory", data_dir)
-    _store_months(spark, path, inv.monthly_inventory(item, sku, ledger, months))
-    return _only_months(_read_monthly(spark, path), months)
+    write_months(inv.monthly_inventory(item, sku, ledger, months), path, months)
+    return read_monthly(spark, path, months)
 
 
 def _only_months(df: DataFrame, months: Sequence[Month]) -> DataFrame:
@@ -173,16 +176,11 @@ def backfill_monthly_inventory(
     for instance after late ledger entries. Each chunk is one ledger scan and one
     partitioned write. Returns the stored rows of ``months``.
     """
-    item, sku, ledger = _inputs(spark, data_dir)
-    _validated(item, sku, ledger)
+    item, sku, ledger = validated_inputs(spark, data_dir)
     path = job_path(spark, "monthly_inventory_history", data_dir)
-    done = _stored_months(spark, path)
-    todo = [m for m in months if tuple(m) not in done or m in rebuild]
-    for i in range(0, len(todo), chunk_months):
-        chunk = _contiguous(todo[i : i + chunk_months])
-        for part in chunk:
-            _store_months(spark, path, inv.monthly_inventory(item, sku, ledger, part))
-    return _only_months(_read_monthly(spark, path), months)
+    done = stored_months(spark, path)
+    fill_months(path, item, sku, ledger, [m for m in months if tuple(m) not in done or m in rebuild], chunk_months)
+    return read_monthly(spark, path, months)
 
 
 def _contiguous(months: Sequence[Month]) -> list[list[Month]]:
@@ -199,43 +197,29 @@ def _contiguous(months: Sequence[Month]) -> list[list[Month]]:
     return runs
 
 
-def _stored_months(spark: SparkSession, path: str) -> set[Month]:
-    try:
-        stored = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
-        raise
-    return {(int(r[0]), int(r[1])) for r in stored.select("year", "month").distinct().collect()}
-
-
 def refresh_inventory_month(
     spark: SparkSession,
     data_dir: str,
     month: Month = (2024, 3),
-    stored_months: Sequence[Month] = BUILD_MONTHS,
+    months: Sequence[Month] = BUILD_MONTHS,
 ) -> DataFrame:
     """Recompute one month of the stored monthly table from the current inputs.
 
     Only that month's partition is replaced; the other months are left as
     stored. The recomputed rows must have one value per (item, year, month,
     measure), otherwise the refresh stops before writing anything. Rerunning
-    gives the same table. Months of ``stored_months`` that are not stored yet are built first.
+    gives the same table. Those of ``months`` that are not stored yet are built first.
     Returns the whole stored table after the refresh.
     """
-    item, sku, ledger = _inputs(spark, data_dir)
-    _validated(item, sku, ledger)
+    item, sku, ledger = validated_inputs(spark, data_dir)
     path = job_path(spark, "monthly_inventory_refresh", data_dir)
-    done = _stored_months(spark, path)
-    for run in _contiguous([m for m in stored_months if tuple(m) not in done]):
-        _store_months(spark, path, inv.monthly_inventory(item, sku, ledger, run))
+    done = stored_months(spark, path)
+    fill_months(path, item, sku, ledger, [m for m in months if tuple(m) not in done])
     ensure_checkpoint_dir(spark)
     fresh = inv.monthly_inventory(item, sku, ledger, [tuple(month)]).checkpoint()
-    from stockroom.operators.merge import require_unique
-
-    require_unique(fresh, ["item_no", "year", "month", "measure_name"], "refreshed month")
-    _store_months(spark, path, fresh)
-    return _read_monthly(spark, path)
+    require_unique(fresh, inv.MONTHLY_KEY, "refreshed month")
+    write_months(fresh, path, [month])
+    return read_monthly(spark, path)
 
 
 def age_report(

@@ -44,6 +44,10 @@ def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[Dat
     return clean, bad
 
 
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{c}` {t}" for c, t in rows.dtypes)
+
+
 def _read_existing(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
     try:
         return spark.read.schema(ddl).parquet(path)
@@ -53,9 +57,9 @@ def _read_existing(spark: SparkSession, path: str, ddl: str) -> DataFrame | None
         raise
 
 
-def read_merged(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The rows of a merged table."""
-    return spark.read.parquet(path).filter(F.col(keys[0]).isNotNull())
+def read_merged(path: str, like: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a merged table, with the columns of ``like``; it may have no rows."""
+    return like.sparkSession.read.schema(_ddl(like)).parquet(path).filter(F.col(keys[0]).isNotNull())
 
 
 def merge_partitions(
@@ -66,8 +70,7 @@ def merge_partitions(
     partition_by: Sequence[str],
 ) -> None:
     """Upsert ``rows`` into the partitioned table at ``path`` by ``keys`` (never NULL; new rows win)."""
-    ddl = ", ".join(f"`{c}` {t}" for c, t in rows.dtypes)
-    stored = _read_existing(spark, path, ddl)
+    stored = _read_existing(spark, path, _ddl(rows))
     if stored is None:
         merged = rows
     else:

@@ -35,6 +35,13 @@ TABLES: dict[str, dict[str, str]] = {
         "unit_price": "decimal(18,2)",
     },
     "item_barcode": {"barcode": "string", "item_no": "string", "variant_code": "string"},
+    "item_price": {
+        "price_no": "bigint",
+        "item_no": "string",
+        "start_date": "date",
+        "end_date": "date",
+        "unit_price": "decimal(18,2)",
+    },
     "item_ledger": {
         "entry_no": "bigint",
         "item_no": "string",

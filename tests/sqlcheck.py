@@ -15,7 +15,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = (
-    "item_card sku_card item_barcode item_ledger store_location order_header order_line "
+    "item_card sku_card item_barcode item_price item_ledger store_location order_header order_line "
     "posted_invoice posted_credit_memo web_order_line web_return rfm_segment"
 ).split()
 

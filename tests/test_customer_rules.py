@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockroom.operators import customers as cu
 from stockroom.operators.distributions import gaussian_density, histogram
 from stockroom.operators.profile import table_profile
-from stockroom.operators.quantiles import exact_quantiles, inner_edges, quantile_rows, score_columns
+from stockroom.operators.quantiles import inner_edges, quantile_rows, score_columns
 from tests.helpers import frame
 
 T = dt.datetime
@@ -60,7 +60,7 @@ def _bins_like_qcut(values, q=5):
 def test_quantile_bins_hand_case(spark):
     vals = [1, 2, 2, 2, 3, 4, 5, 6, 7, 8]
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(vals)], "id int, x double")
-    edges = inner_edges(exact_quantiles(df, ["x"]))
+    edges = inner_edges(df, ["x"])
     got = [r.x_bin for r in score_columns(df, edges).orderBy("id").collect()]
     assert got == [1, 1, 1, 1, 3, 3, 4, 4, 5, 5]
 
@@ -75,7 +75,7 @@ def test_quantiles_match_pandas(spark, seed):
     want = pd.Series(vals).quantile([k / 5 for k in range(6)]).to_numpy()
     for k in range(6):
         assert math.isclose(rows[k][3], want[k], rel_tol=1e-12, abs_tol=1e-9)
-    got = [r.x_bin for r in score_columns(df, inner_edges(exact_quantiles(df, ["x"], accuracy=50))).orderBy("id").collect()]
+    got = [r.x_bin for r in score_columns(df, inner_edges(df, ["x"], accuracy=50)).orderBy("id").collect()]
     assert got == _bins_like_qcut(vals)
 
 
