@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.lists import ListParam, in_list
 from stockroom.operators.ledger import QTY, distinct_entries
+from stockroom.operators.revenue import header_lines, signed
 
 STOCK_COLUMNS = (
     "item_no",
@@ -109,3 +112,22 @@ def barcode_coverage(sku: DataFrame, barcode: DataFrame) -> DataFrame:
             F.coalesce(F.col("barcodes"), F.lit(0)).cast("bigint").alias("barcodes"),
         )
     )
+
+
+def sales_against_ledger(header: DataFrame, line: DataFrame, ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Locations, items and months where sales documents and the stock ledger disagree about the units sold.
+
+    Returns count negatively on both sides. Both are summed first and then added
+    up together, so a side that is missing counts as 0 without a join.
+    """
+    within = F.col("posting_date").between(F.lit(first), F.lit(last))
+    documents = header_lines(header.where(within), line).select(
+        F.col("header_location").alias("location_code"), "item_no", "posting_date", signed("quantity").alias("document"), F.lit(0).alias("posted")
+    )
+    moves = distinct_entries(ledger, within & (F.col("entry_type") == 1), ["location_code", "item_no", "posting_date", "quantity"])
+    posted = moves.select("location_code", "item_no", "posting_date", F.lit(0).alias("document"), (-F.col("quantity")).alias("posted"))
+    sums = documents.union(posted).groupBy(
+        "location_code", "item_no", F.year("posting_date").alias("year"), F.month("posting_date").alias("month")
+    ).agg(F.sum("document").cast(QTY).alias("document_units"), F.sum("posted").cast(QTY).alias("ledger_units"))
+    difference = (F.col("document_units") - F.col("ledger_units")).cast(QTY)
+    return sums.where("document_units != ledger_units").withColumn("difference", difference)

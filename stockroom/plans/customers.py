@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import customers as cu
+from stockroom.operators.clusters import cluster_customers
 from stockroom.operators.distributions import gaussian_density, histogram
 from stockroom.operators.profile import table_profile as profile
 from stockroom.plans.common import read_stored, tables
@@ -149,3 +150,8 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention of web customers by first-order month, over non-returned orders."""
     return cu.cohort_retention(_valid(spark, data_dir))
+
+
+def customer_clusters(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
+    """Customers grouped by similar recency, frequency and monetary value."""
+    return cluster_customers(rfm_values(spark, data_dir, as_of), k)

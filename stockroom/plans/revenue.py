@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.operators import baskets, prices
 from stockroom.operators import revenue as rv
 from stockroom.plans.common import tables
 
@@ -144,3 +147,29 @@ def abc_item_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto (A/B/C) classes of each store's items by net revenue."""
     header, line = tables(spark, data_dir, "order_header", "order_line")
     return rv.abc_item_classes(header, line)
+
+
+def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One list price a day for every item, as runs of days without overlaps."""
+    (listed,) = tables(spark, data_dir, "item_price")
+    return prices.price_history(listed)
+
+
+def list_price_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far below the list price of the day each store sold, per month."""
+    header, line, listed = tables(spark, data_dir, "order_header", "order_line", "item_price")
+    return prices.markdown_by_store(header, line, prices.price_history(listed))
+
+
+def price_change_effect(
+    spark: SparkSession, data_dir: str, first: dt.date = dt.date(2023, 1, 29), last: dt.date = dt.date(2024, 6, 3)
+) -> DataFrame:
+    """What each item sold in the four weeks before and after every change of its list price."""
+    header, line, listed = tables(spark, data_dir, "order_header", "order_line", "item_price")
+    return prices.change_effects(header, line, prices.price_history(listed), first, last)
+
+
+def bought_together(spark: SparkSession, data_dir: str, least_baskets: int = 3) -> DataFrame:
+    """Pairs of items that customers buy together, with how much more often than chance."""
+    (line,) = tables(spark, data_dir, "order_line")
+    return baskets.bought_together(line, least_baskets)

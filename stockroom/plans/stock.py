@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.calendar import Month, month_list
+from stockroom.operators import availability, stock
 from stockroom.operators import ledger as led
-from stockroom.operators import stock
+from stockroom.operators.forecast import forecast_sales
 from stockroom.plans.common import tables
 
 
@@ -128,3 +129,50 @@ def category_stock_turnover(
     """Monthly units sold against average stock per item category, for the first half of 2024."""
     ledger, item = tables(spark, data_dir, "item_ledger", "item_card")
     return led.category_stock_turnover(ledger, item, months)
+
+
+def stock_age(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Stock per item, location and age of the units left, first in first out."""
+    (ledger,) = tables(spark, data_dir, "item_ledger")
+    return availability.stock_by_arrival(ledger, as_of)
+
+
+def stockout_days(
+    spark: SparkSession, data_dir: str, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2024, 6, 30)
+) -> DataFrame:
+    """Days out of stock per item and location, and the longest run of them."""
+    (ledger,) = tables(spark, data_dir, "item_ledger")
+    return availability.stockouts(ledger, first, last)
+
+
+def replenishment_proposal(
+    spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 7, 1), sold_since: dt.date = dt.date(2024, 5, 6)
+) -> DataFrame:
+    """Transfers from the warehouses to the shops that sold more lately than they have left."""
+    (ledger,) = tables(spark, data_dir, "item_ledger")
+    return availability.replenishment(ledger, as_of, sold_since)
+
+
+def broken_size_runs(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Items and colours that a shop still has in some sizes only."""
+    ledger, sku = tables(spark, data_dir, "item_ledger", "sku_card")
+    return availability.broken_sizes(ledger, sku, as_of)
+
+
+def sales_stock_reconciliation(
+    spark: SparkSession, data_dir: str, first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2024, 6, 30)
+) -> DataFrame:
+    """Where sales documents and the stock ledger disagree about the units sold."""
+    header, line, ledger = tables(spark, data_dir, "order_header", "order_line", "item_ledger")
+    return stock.sales_against_ledger(header, line, ledger, first, last)
+
+
+def demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    known: Sequence[Month] = month_list((2021, 1), (2024, 3)),
+    ahead: Sequence[Month] = month_list((2024, 4), (2024, 6)),
+) -> DataFrame:
+    """Units each item will sell in the months ahead, beside what it did sell."""
+    (ledger,) = tables(spark, data_dir, "item_ledger")
+    return forecast_sales(ledger, known, ahead)
