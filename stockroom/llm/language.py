@@ -26,8 +26,9 @@ from stockroom.llm.common import remember_in, slices, stored, texts
 TRAINING_DOCUMENTS = 20_000
 #: Documents that it reads of each language in any case, or all if there are fewer.
 LANGUAGE_DOCUMENTS = 2_000
-#: Grams in a model at most: those with the highest share of any one language's grams.
-GRAMS = 200_000
+#: Least share of some language's grams that a gram must have to be learned. So no language brings
+#: more than a million, and which are learned doesn't depend on how many other languages there are.
+LEAST_SHARE = 1e-6
 #: Log-odds that a span of another language must win to be worth a switch.
 SWITCH_PENALTY = 12.0
 #: Most that a single piece counts against a language.
@@ -209,7 +210,7 @@ def train(docs: DataFrame, learn_from: Column | None = None, sample: int = TRAIN
         return (), ()
     most = F.max(F.col("n") / _of_language(total)).alias("share")
     by_gram = grams.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"), most)
-    found = [(r.gram, r.n) for r in by_gram.orderBy(F.desc("share"), "gram").limit(GRAMS).collect()]
+    found = [(r.gram, r.n) for r in by_gram.where(F.col("share") >= LEAST_SHARE).orderBy("gram").collect()]
     languages = tuple(sorted({x for _, n in found for x in n}))
     return languages, tuple((g, tuple(n.get(x, 0) for x in languages)) for g, n in found)
 
@@ -226,9 +227,10 @@ def identify(docs: DataFrame, model: tuple, penalty: float = SWITCH_PENALTY) ->
     that language, times how certain the words of those spans make it) and
     ``spans`` (``lang``, ``start`` and ``n_words``, words being separated by white space).
     A word in which the language changes belongs to the spans on both sides. Letters in a
-    script that no learned language is written in count for none. Texts without other
-    letters are ``und`` with score 0, and so is every text if nothing was learned. Every
-    input row gives one row.
+    script that no learned language is written in count for none; a text with only such
+    letters gets the first learned language with score 0 and no spans. Null texts and texts
+    without letters are ``und`` with score 0, and so is every text if nothing was learned.
+    Every input row gives one row.
     """
     languages, grams = model
     schema = "doc_id bigint, lang_pred string, score double, spans array<struct<lang: string, start: int, n_words: int>>"
@@ -242,7 +244,7 @@ def identify(docs: DataFrame, model: tuple, penalty: float = SWITCH_PENALTY) ->
             rows = np.arange(len(word)) + np.repeat(rows - np.cumsum(n) + n, n)
             letters, written, _ = m.sizes[rows].T
         if not languages or not written.any():
-            return UNKNOWN, 0.0, []
+            return languages[0] if languages and letters.any() else UNKNOWN, 0.0, []
         scores = m.table[rows]
         path = best_path(scores, penalty)
         held = np.bincount(path, weights=written, minlength=len(languages))

@@ -19,15 +19,23 @@ from pyspark.sql import functions as F
 
 #: White space between words, as in the measures of :func:`measure_repetition`.
 _WHITE = r"\x20\x09-\x0D"
-_SENTENCE_END = r"[\p{L}\p{N}\)\]][.!?…][\"'”’»\)\]]*(\s|$)|[。！？।؟]"
-_DECORATION = r"[#*$%&<>=~^_]|!(?=!)|(?<=!)!"
+#: A mark after a word, a bracket, a quotation or a percent sign (before ``!`` and ``?`` also after a
+#: space, as in French), a mark of another script, or a letter of a script that has none.
+_SENTENCE_END = (
+    r"[\p{L}\p{N}\)\]%\"'”’»](?:[.…]|[ \u00A0\u202F]?[!?])[\"'”’»\)\] \u00A0\u202F]*(\s|$)"
+    r"|[。！？।؟։۔።]|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+)
+#: Characters that decorate; a dollar or percent sign at a number does not.
+_DECORATION = r"[#*&<>=~^_]|\$(?!\d)|(?<!\d)%|!(?=!)|(?<=!)!"
 _SEPARATOR = r"[|›»•·→]"
+#: Stock phrases of web pages in English, French, German and Spanish; a dot stands for an accented letter.
 _BOILERPLATE = (
-    "(?i)(all rights reserved|cookie policy|privacy policy|terms of (use|service)|enable javascript|accept cookies"
-    "|we use cookies|click here|sign (in|up)|log ?in to|subscribe to|share (this|on)|skip to (main )?content|back to top|read more)"
+    r"(?i)\b(?:all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|enable javascript|accept cookies"
+    r"|we use cookies|click here|sign (?:in|up)|log ?in to|subscribe to|share (?:this|on)|skip to (?:main )?content|back to top|read more"
+    r"|tous droits r.serv.s|politique de confidentialit|accepter les cookies|cliquez ici|lire la suite|retour en haut"
+    r"|alle rechte vorbehalten|datenschutzerkl.rung|cookies akzeptieren|hier klicken|weiterlesen|nach oben scrollen"
+    r"|todos los derechos reservados|pol.tica de privacidad|aceptar (?:las )?cookies|haga clic aqu|leer m.s|iniciar sesi.n)"
 )
-#: A stock phrase marks a line of up to this many characters.
-_BOILERPLATE_LENGTH = 200
 
 
 def _bind(value: Column, use) -> Column:
@@ -35,14 +43,18 @@ def _bind(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def line_fails(line: Column, max_marks: float = 0.05) -> Column:
-    """Whether a line that has any word breaks one of the rules."""
+def line_fails(line: Column, max_marks: float = 0.05, boilerplate_chars: int = 200) -> Column:
+    """Whether a line that has any word breaks one of the rules.
+
+    Decoration and separators may each be ``max_marks`` of it. A stock phrase marks a line
+    of up to ``boilerplate_chars`` characters; a longer one has text of its own.
+    """
     size = F.length(line) * max_marks
     return (
         ~line.rlike(_SENTENCE_END)
         | (F.regexp_count(line, F.lit(_DECORATION)) > size)
         | (F.regexp_count(line, F.lit(_SEPARATOR)) > size)
-        | ((F.length(line) <= _BOILERPLATE_LENGTH) & line.rlike(_BOILERPLATE))
+        | ((F.length(line) <= boilerplate_chars) & line.rlike(_BOILERPLATE))
     )
 
 
@@ -92,20 +104,22 @@ def lines_of(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{_WHITE}]"))
 
 
-def clean_lines(docs: DataFrame, max_lost: float = 0.3, min_words: int = 10, max_repeated: float = 0.2) -> DataFrame:
+def clean_lines(
+    docs: DataFrame, max_lost: float = 0.3, min_words: int = 10, max_repeated: float = 0.2, boilerplate_chars: int = 200
+) -> DataFrame:
     """Judge every document of ``docs`` (any columns, among them ``text``).
 
     Returns ``row`` (the input row, so that no names clash) and ``judged`` with ``base``
     (see :func:`text_measures`), ``base_failed`` (under ``min_words`` words, or more than
     ``max_repeated`` of them in repeated windows), ``clean_text`` (the lines that pass,
-    blank lines dropped), ``lost`` (share of the characters in lines that failed) and
+    blank lines dropped, see :func:`line_fails`), ``lost`` (share of the characters in lines that failed) and
     ``kept``. Null, empty and blank texts have no words, so they are rejected. Every
     input row gives one row.
     """
     chars = lambda lines: F.length(F.array_join(lines, ""))
 
     def after_cleaning(lines: Column) -> Column:
-        good = F.filter(lines, lambda x: ~line_fails(x))
+        good = F.filter(lines, lambda x: ~line_fails(x, boilerplate_chars=boilerplate_chars))
         lost = lambda g: F.when(chars(lines) > 0, 1 - chars(g) / chars(lines)).otherwise(0.0)
         return _bind(good, lambda g: F.struct(F.array_join(g, "\n").alias("clean_text"), lost(g).alias("lost")))
 

@@ -32,10 +32,10 @@ def whole_numbers(vector: Column, scale: int = 256) -> Column:
     return F.when(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), scaled)
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
+def _matrix(column: pa.Array, width: int, dtype: str = "<f8") -> np.ndarray:
     """Vectors as rows, shorter ones filled up with zeros."""
     flat, size = column.flatten().to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(size), width))
+    out = np.zeros((len(size), width), dtype)
     out[np.arange(width) < size[:, None]] = flat
     return out
 
@@ -51,7 +51,7 @@ def _blocks(frame: DataFrame, width: int, limit: int, by: list[str]) -> DataFram
             for a, b in zip([0, *new], [*new, batch.num_rows]):
                 for i in range(a, b, limit):
                     part = batch.slice(i, min(limit, b - i))
-                    row = {"block": number, "ids": part.column("vec_id").to_numpy().tobytes(), "vectors": _matrix(part.column("v"), width).astype("<i4").tobytes()}
+                    row = {"block": number, "ids": part.column("vec_id").to_numpy().tobytes(), "vectors": _matrix(part.column("v"), width, "<i8").tobytes()}
                     if by:
                         d = part.column("distance").to_numpy()
                         row |= {"pivot": part.column("pivot")[0].as_py(), "nearest": d.min(), "farthest": d.max()}
@@ -81,14 +81,20 @@ def build_index(vectors: DataFrame, width: int, longest: float, pivots: np.ndarr
 
 
 def _search(queries: np.ndarray, own: np.ndarray, rings: list[dict], pivots: np.ndarray, longest: float, k: int) -> Iterator[tuple]:
-    """``(query, vec_id, score)`` of the best ``k`` of ``rings`` for each query."""
+    """``(query, vec_id, score)`` of the best ``k`` of ``rings`` for each query.
+
+    Doubles hold the products of usual vectors exactly. Where they may not, they only choose
+    the candidates, and whole numbers give the scores.
+    """
+    whole, queries = queries, queries.astype(np.float64)
+    loose = 0.0 if longest < 2.0**53 else longest * 1e-12
     length = (queries**2).sum(1)
     to_pivot = np.sqrt(np.maximum(0, length[:, None] + longest - 2 * queries @ pivots.T))
     at = to_pivot[:, [r["pivot"] for r in rings]]
-    gap = np.maximum(0, np.maximum(at - [r["farthest"] for r in rings], [r["nearest"] for r in rings] - at) - 1e-3)
-    most = (length[:, None] + longest - gap**2) / 2 + 1
+    gap = np.maximum(0, np.maximum(at - [r["farthest"] for r in rings], [r["nearest"] for r in rings] - at) - 1e-3 - 1e-7 * longest**0.5)
+    most = (length[:, None] + longest - gap**2) / 2 + 1 + 1e-12 * longest
     worst = np.full(len(queries), -np.inf)
-    best = [(np.empty(0), np.empty(0, np.int64))] * len(queries)
+    best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(queries)
     for r in np.argsort(-most.max(0)):
         todo = np.flatnonzero(most[:, r] >= worst)
         if not len(todo):
@@ -96,12 +102,16 @@ def _search(queries: np.ndarray, own: np.ndarray, rings: list[dict], pivots: np.
                 break  # all further rings promise less
             continue
         ids = np.frombuffer(rings[r]["ids"], np.int64)
-        scores = queries[todo] @ np.frombuffer(rings[r]["vectors"], "<i4").reshape(len(ids), -1).T.astype(np.float64)
+        vectors = np.frombuffer(rings[r]["vectors"], "<i8").reshape(len(ids), -1)
+        scores = queries[todo] @ vectors.T.astype(np.float64)
         for q, s in zip(todo, scores):
-            good = np.flatnonzero((s >= worst[q]) & (ids != own[q]))
+            good = np.flatnonzero((s >= worst[q] - loose) & (ids != own[q]))
             if len(good) > k:
-                good = good[s[good] >= np.partition(s[good], -k)[-k]]
-            all_s, all_i = np.append(best[q][0], s[good]), np.append(best[q][1], ids[good])
+                good = good[s[good] >= np.partition(s[good], -k)[-k] - loose]
+            score = s[good].astype(np.int64) if not loose else vectors[good] @ whole[q]
+            if loose and np.abs(s[good]).max(initial=0) >= 2.0**63:
+                raise OverflowError(f"the product of vector {own[q]} with another needs more than 64 bits")
+            all_s, all_i = np.append(best[q][0], score), np.append(best[q][1], ids[good])
             first = np.lexsort((all_i, -all_s))[:k]
             best[q] = all_s[first], all_i[first]
             if len(first) == k:
@@ -117,12 +127,16 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     (:func:`whole_numbers`); vectors that are null or hold a null or non-finite component
     take no part. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, equal
     scores by smaller ``vec_id``, fewer rows where there are fewer vectors. A query skips
-    rows with its own id. Vectors of unequal length count as if filled up with zeros.
+    rows with its own id. Vectors of unequal length count as if filled up with zeros. Scores
+    are exact; one that 64 bits do not hold stops the search with an error. An empty table
+    gives an empty one.
     """
     usable = vectors.select("vec_id", whole_numbers(F.col("embedding")).alias("v")).where("v is not null and vec_id is not null")
-    squared = F.aggregate("v", F.lit(0).cast("bigint"), lambda a, x: a + x * x)
+    squared = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     width, longest = usable.agg(F.max(F.size("v")), F.max(squared)).first()
-    width, longest = width or 0, float(longest or 0)
+    width, longest = width or 0, longest or 0.0
+    if longest >= 2.0**126:
+        raise OverflowError("a component needs more than 64 bits")
     chosen = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots = np.array([r.v + [0] * (width - len(r.v)) for r in chosen], np.float64).reshape(len(chosen), width)
     rings = build_index(usable, width, longest, pivots)
@@ -133,7 +147,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             for a, b in zip(edges, edges[1:]):
                 rows = batch.slice(a, b - a).to_pylist()
                 own = np.frombuffer(rows[0]["query_ids"], np.int64)
-                asked = np.frombuffer(rows[0]["query_vectors"], "<i4").reshape(len(own), -1).astype(np.float64)
+                asked = np.frombuffer(rows[0]["query_vectors"], "<i8").reshape(len(own), -1)
                 found = [*_search(asked, own, rows, pivots, longest, k)]
                 q, i, s = np.array(found, np.int64).reshape(-1, 3).T
                 at = np.full(len(q), rows[0]["query_block"], np.int64)

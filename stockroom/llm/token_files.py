@@ -15,6 +15,7 @@ what an interrupted attempt leaves behind is named by no shard table.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -33,8 +34,13 @@ _SEQUENCES_PER_BATCH = 512
 _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
+def arrow_address(folder: str) -> str:
+    """The folder's address as Arrow writes it: Spark's name for S3 is ``s3a``."""
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def _place(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+    return fs.FileSystem.from_uri(arrow_address(folder)) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
 
 
 class _SequenceFile:

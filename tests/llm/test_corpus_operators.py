@@ -1,6 +1,7 @@
 """The corpus operators against brute force and exact round trips, on small rows with odd cases."""
 
 import hashlib
+import itertools
 import math
 import re
 import zlib
@@ -144,6 +145,38 @@ def test_text_measures_and_line_rules(docs):
     assert rows[12].kept and not rows[9].kept and not rows[0].kept
 
 
+def test_line_rules(spark):
+    good = [
+        "Comment allez-vous ?", "Quelle belle journ\u00e9e\u00a0!", 'He called it "done".', "It rose by 5%.", "It costs $5.", "\u00ab Bonjour \u00bb.", "Plain text ends here.", "Well\u2026",
+        "\u0e2a\u0e27\u0e31\u0e2a\u0e14\u0e35\u0e04\u0e23\u0e31\u0e1a", "\u0532\u0561\u0580\u0587\u0589", "\u4f60\u597d\u3002", "A long story about how to read more. " * 6,
+    ]
+    bad = [
+        "Home | About | Contact.", "no end", "Buy now!!! Really!!!", "Please read more.", "Tous droits r\u00e9serv\u00e9s.", "Bitte hier klicken.", "Todos los derechos reservados.", "$$$ win $$$.",
+    ]
+    frame = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    assert [r[0] for r in frame.select(line_quality.line_fails(F.col("line"))).collect()] == [False] * len(good) + [True] * len(bad)
+
+
+def test_addresses_for_arrow():
+    places = ["s3a://bucket/a", "s3n://bucket/a", "hdfs://host/s3a://x", "/tmp/s3a"]
+    assert [*map(token_files.arrow_address, places)] == ["s3://bucket/a", "s3://bucket/a", "hdfs://host/s3a://x", "/tmp/s3a"]
+
+
+def test_pipeline_keeps_clean_documents(spark):
+    # Made up for the test: documents in two languages with copies, junk and odd rows.
+    rng = np.random.default_rng(7)
+    words = {"en": "the of and to in that was his with for".split(), "fr": "le les des une dans que pour qui sur est".split()}
+    text = lambda x: "\n".join(" ".join(rng.choice(words[x], 12)) + f" {rng.integers(10**9)}." for _ in range(8))
+    rows = [(i, text(x), x) for i, x in enumerate(["en", "fr"] * 15)]
+    odd = [(100, rows[3][1], "fr"), (101, None, "en"), (102, "", None), (103, "12 34", None), (104, "Home | About\n" * 20, "en"), (105, rows[4][1] + "\nno end", "en")]
+    folder = scratch_path(spark, "pipeline-test")
+    docs = spark.createDataFrame([(*r, "s", 0, "clash") for r in rows + odd], "doc_id bigint, text string, lang string, source string, n_chars bigint, judged string")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {*range(30)}
+    docs.limit(0).write.parquet(f"{folder}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{folder}/none").count() == 0
+
+
 @pytest.mark.parametrize("n, percent, frequent", [(3, 90, 0), (5, 80, 0), (3, 90, 0.7), (5, 80, 1)])
 def test_jaccard_groups_equal_brute_force(spark, monkeypatch, n, percent, frequent):
     rng = np.random.default_rng(n)
@@ -200,6 +233,25 @@ def test_search_equals_all_products(spark):
     assert {tuple(r) for r in pivot_search.search(frame, F.col("vec_id") % 10 == 0).collect()} == want
 
 
+@pytest.mark.parametrize("size", [1e4, 1e6])
+def test_search_is_exact_for_large_components(spark, size):
+    rng = np.random.default_rng(8)
+    vectors = (rng.normal(size=(150, 4)) * size * rng.choice([1e-6, 0.01, 1], (150, 1))).tolist()
+    whole = [[math.floor(256 * x) for x in v] for v in vectors]
+    want = set()
+    for q in range(0, 150, 10):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], x)), i) for i, x in enumerate(whole) if i != q)[:5]
+        want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
+    frame = spark.createDataFrame([*enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    assert {tuple(r) for r in pivot_search.search(frame, F.col("vec_id") % 10 == 0).collect()} == want
+
+
+def test_search_stops_at_scores_that_do_not_fit(spark):
+    frame = spark.createDataFrame([(i, [1e8 * (1 + i), 5e9]) for i in range(3)], "vec_id bigint, embedding array<double>")
+    with pytest.raises(Exception, match="more than 64 bits"):
+        pivot_search.search(frame, F.lit(True)).collect()
+
+
 def test_url_rules_equal_direct_matching(spark):
     rules = [url_filter.Rule("org", "/", "allow"), url_filter.Rule("a.org", "/x", "block"), url_filter.Rule("b.com", "/", "block")]
     urls = [None, "", "a.org/x", "http://A.org/x1?q", "https://s.a.org/y#x", "ftp://ba.org/x", "http://b.com", "http://b.com/?/", "x://y://b.com/", "http://c.net/"]
@@ -237,11 +289,20 @@ def test_language_of_text_without_spaces(spark):
     frame = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
     rows = [r for r in language.identify(frame, model).orderBy("doc_id").collect()]
     assert [[s.lang for s in r.spans] for r in rows] == [*texts.values()]
-    assert [r.lang_pred for r in rows] == ["zh", "zh", "th", "ja", "en", "und"]
+    assert [r.lang_pred for r in rows] == ["zh", "zh", "th", "ja", "en", "en"]  # letters of no learned script: the first language, score 0
     assert [(s.start, s.n_words) for s in rows[0].spans + rows[3].spans] == [(0, 3), (3, 1), (0, 1), (0, 1)]
     assert all(r.score > 0.5 for r in rows[:4]) and rows[4].score < 0.1 and rows[5].score == 0
 
 
+def test_language_path_is_the_best_of_all():
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        n, scores = int(rng.integers(1, 7)), None
+        scores = np.maximum(rng.normal(-2, 4, (n, 3)), language.WORST_PIECE).astype(np.float32)
+        value = lambda path: sum(float(scores[i, x]) for i, x in enumerate(path)) - 3.0 * sum(a != b for a, b in zip(path, path[1:]))
+        assert math.isclose(value(language.best_path(scores, 3.0).tolist()), max(map(value, itertools.product(range(3), repeat=n))), rel_tol=1e-6, abs_tol=1e-6)
+
+
 def test_words_are_cut_alike_in_training_and_labelling():
     rng = np.random.default_rng(6)  # made up for the test: words of mixed scripts
     words = ["".join(rng.choice([*"abéßжя中文のがกขأب한글ქართ𠀀"], rng.integers(1, 9)).repeat(rng.integers(1, 80))) for _ in range(500)]
@@ -254,7 +315,7 @@ def test_words_are_cut_alike_in_training_and_labelling():
 
 def test_rare_languages_are_learned(spark, monkeypatch):
     # Made up for the test: random letters, one Greek and one Russian document among many English ones.
-    monkeypatch.setattr(language, "GRAMS", 400)
+    monkeypatch.setattr(language, "LEAST_SHARE", 0.001)
     rng = np.random.default_rng(5)
     letters = {"en": "etaoinshrdlu", "el": "αοιετσνη", "ru": "оеаинтср"}
     text = lambda lang: " ".join("".join(rng.choice([*letters[lang]], 5)) for _ in range(30))
