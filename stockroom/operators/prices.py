@@ -3,7 +3,8 @@
 Of the periods that cover a day, the one that started last applies, then the
 one with the highest number. An item's periods are gathered in one array and
 turned into runs of equal price that never overlap, so a later join finds at
-most one price. Sales are summed per item and day before they meet a price:
+most one price. (The work grows with the square of the periods that one item
+has had.) Sales are summed per item and day before they meet a price:
 an item sold very often brings no more rows than it has days and stores.
 """
 
@@ -59,11 +60,12 @@ def price_history(prices: DataFrame) -> DataFrame:
     return runs.select("item_no", F.inline(dated)).where("unit_price is not null")
 
 
-def month_prices(history: DataFrame, months: Sequence[Month]) -> DataFrame:
+def month_prices(prices: DataFrame, months: Sequence[Month]) -> DataFrame:
     """The price on the first day of each month: ``item_no``, ``year``, ``month``, ``price``."""
-    valid = F.filter(months_array(months), lambda m: _covers(F.col("valid_from"), F.col("valid_to"), m["start"]))
-    priced = history.select("item_no", F.col("unit_price").alias("price"), F.explode(valid).alias("m"))
-    return priced.select("item_no", "m.year", "m.month", "price")
+    valid = F.filter(months_array(months), lambda m: _covers(F.col("start_date"), F.col("end_date"), m["start"]))
+    listed = prices.where("unit_price is not null").select("item_no", F.explode(valid).alias("m"), F.struct("start_date", "price_no", "unit_price").alias("row"))
+    best = listed.groupBy("item_no", "m.year", "m.month").agg(F.max("row").alias("row"))
+    return best.select("item_no", "year", "month", F.col("row.unit_price").alias("price"))
 
 
 def _daily_sales(header: DataFrame, line: DataFrame, *by: str) -> DataFrame:

@@ -19,7 +19,7 @@ from stockroom.functions.ledger import is_reporting_location
 from stockroom.operators import inventory as inv
 from stockroom.operators.customers import ntz
 from stockroom.operators.merge import update_from
-from stockroom.operators.prices import month_prices, price_history
+from stockroom.operators.prices import month_prices
 from stockroom.plans.common import tables
 from stockroom.plans.inventory import BUILD_MONTHS, fill_months, read_monthly, validated_inputs
 from stockroom.sources.months import stored_months, write_months
@@ -62,7 +62,7 @@ def reprice_monthly_inventory(spark: SparkSession, data_dir: str, months: Sequen
     stored = read_monthly(spark, path, months)
     (listed,) = tables(spark, data_dir, "item_price")
     opening, _, _, price, value = inv.MEASURES
-    priced = stored.where(F.col("measure_name") == opening).join(month_prices(price_history(listed), months), ["item_no", "year", "month"])
+    priced = stored.where(F.col("measure_name") == opening).join(month_prices(listed, months), ["item_no", "year", "month"])
     both = [(price, F.col("price")), (value, F.col("value") * F.col("price"))]
     new = F.array(*[F.struct(F.lit(name).alias("measure_name"), v.cast(inv.VALUE).alias("value")) for name, v in both])
     values = priced.select("item_no", "year", "month", F.inline(new))

@@ -7,13 +7,6 @@ micro-batch's changed keys to :func:`keyed_upsert`, which stores them under
 the batch id. A replayed batch (after a restart) overwrites its own folder,
 so the table is exactly-once; :func:`read_keyed` returns the latest value of
 every key.
-
-:func:`compact_keyed` bounds the cost of reading a long-running table: it
-writes the latest value of every key up to the newest batch into a snapshot
-beside the table and records the covered batch id in a manifest once the
-snapshot is complete. Readers start from the newest recorded snapshot and
-read only the batches after it (partition pruning on ``batch_id``). Batch
-folders are never removed.
 """
 
 from __future__ import annotations
@@ -55,79 +48,12 @@ def keyed_upsert(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _snapshot_root(path: str) -> str:
-    return f"{path}_snapshots"
-
-
-def _stored_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(f"{ddl}, {BATCH} bigint").parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return None
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """The highest batch id covered by a completed snapshot of the keyed table at ``path``."""
-    try:
-        manifest = spark.read.schema("upto bigint").parquet(f"{_snapshot_root(path)}/manifest")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return None
-    return manifest.agg(F.max("upto")).first()[0]
-
-
-def _latest_values(
-    spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], ddl: str, upto: int | None = None
-) -> DataFrame:
-    stored = _stored_batches(spark, path, ddl)
-    if stored is None:
-        return spark.createDataFrame([], ddl).select(*columns)
-    if upto is not None:
-        stored = stored.filter(F.col(BATCH) <= upto)
-    base = latest_snapshot(spark, path)
-    if base is not None:
-        snapshot = spark.read.schema(ddl).parquet(f"{_snapshot_root(path)}/upto={base}")
-        stored = stored.filter(F.col(BATCH) > base).unionByName(
-            snapshot.withColumn(BATCH, F.lit(base).cast("bigint"))
-        )
-    values = [c for c in columns if c not in keys]
-    latest = stored.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)
-
-
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], ddl: str) -> DataFrame:
     """The latest stored value of every key (NULL keys are keys too)."""
-    return _latest_values(spark, path, keys, columns, ddl)
-
-
-def compact_keyed(
-    spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], ddl: str
-) -> int | None:
-    """Snapshot the latest value of every key up to the newest stored batch; return that batch id.
-
-    The snapshot is bounded by the batch id read at the start, so batches a
-    running stream adds meanwhile are left for the next compaction. The
-    manifest row is written only after the snapshot's write has committed, so
-    a failed compaction leaves readers on the previous snapshot.
-    """
-    stored = _stored_batches(spark, path, ddl)
-    if stored is None:
-        return None
-    upto = stored.agg(F.max(BATCH)).first()[0]
-    done = latest_snapshot(spark, path)
-    if upto is None or (done is not None and upto <= done):
-        return done
-    current = _latest_values(spark, path, keys, columns, ddl, upto)
-    current.write.mode("overwrite").parquet(f"{_snapshot_root(path)}/upto={upto}")
-    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(
-        f"{_snapshot_root(path)}/manifest"
-    )
-    return upto
+    values = [c for c in columns if c not in keys]
+    stored = spark.read.schema(f"{ddl}, {BATCH} bigint").parquet(path)
+    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from stockroom.operators.ledger import LEDGER_COLUMNS, QTY
 from stockroom.storage import job_path
 from stockroom.streaming.common import (
-    compact_keyed,
     keyed_upsert,
     read_keyed,
     run_to_end,
@@ -48,13 +47,9 @@ def deduplicated_ledger(spark: SparkSession, source_dir: str, pattern: str | Non
 
 
 def live_stock(
-    spark: SparkSession, source_dir: str, pattern: str | None = None, compact: bool = False
+    spark: SparkSession, source_dir: str, pattern: str | None = None
 ) -> DataFrame:
-    """Non-zero balance per item, variant and location, maintained from the ledger stream.
-
-    With ``compact``, the result table is snapshotted after the run so that
-    later reads start from the snapshot instead of every micro-batch.
-    """
+    """Non-zero balance per item, variant and location, maintained from the ledger stream."""
     table, checkpoint = _paths(spark, "live_stock", source_dir)
     keys = ("item_no", "variant_code", "location_code")
     balances = (
@@ -72,19 +67,14 @@ def live_stock(
     )
     run_to_end(query)
     ddl = "item_no string, variant_code string, location_code string, quantity decimal(38,2)"
-    if compact:
-        compact_keyed(spark, table, keys, (*keys, "quantity"), ddl)
     current = read_keyed(spark, table, keys, (*keys, "quantity"), ddl)
     return current.filter(F.col("quantity") != 0)
 
 
 def daily_movements(
-    spark: SparkSession, source_dir: str, pattern: str | None = None, compact: bool = False
+    spark: SparkSession, source_dir: str, pattern: str | None = None
 ) -> DataFrame:
-    """Daily net quantity and entry count per location and entry type, from the ledger stream.
-
-    ``compact`` snapshots the result table after the run, as in :func:`live_stock`.
-    """
+    """Daily net quantity and entry count per location and entry type, from the ledger stream."""
     table, checkpoint = _paths(spark, "daily_movements", source_dir)
     keys = ("posting_date", "location_code", "entry_type")
     daily = (
@@ -102,6 +92,4 @@ def daily_movements(
     )
     run_to_end(query)
     ddl = "posting_date date, location_code string, entry_type int, quantity decimal(38,2), entries bigint"
-    if compact:
-        compact_keyed(spark, table, keys, (*keys, "quantity", "entries"), ddl)
     return read_keyed(spark, table, keys, (*keys, "quantity", "entries"), ddl)

@@ -11,7 +11,7 @@ from stockroom.operators import customers as cu
 from stockroom.operators.revenue import signed
 from stockroom.sources.tables import read_table
 from stockroom.storage import job_path
-from stockroom.streaming.common import compact_keyed, keyed_upsert, read_keyed, run_to_end, stream_table
+from stockroom.streaming.common import keyed_upsert, read_keyed, run_to_end, stream_table
 
 STATE_VERSION = "v1"
 
@@ -26,14 +26,12 @@ def live_revenue(
     source_dir: str,
     header_dir: str | None = None,
     pattern: str | None = None,
-    compact: bool = False,
 ) -> DataFrame:
     """Net and gross revenue per store and posting date from streamed order lines.
 
     The stream keeps totals per document, and headers are joined when the result
     is read, so a line that comes before its header counts once the header is
-    there. A repeated (document, line) counts once; returns are subtracted. ``compact`` snapshots the result table after the run so that
-    later reads start from the snapshot instead of every micro-batch.
+    there. A repeated (document, line) counts once; returns are subtracted.
     """
     table, checkpoint = _paths(spark, "live_revenue_by_document", source_dir)
     header = read_table(spark, header_dir or source_dir, "order_header").select(
@@ -58,8 +56,6 @@ def live_revenue(
     )
     run_to_end(query)
     ddl = "document_no string, net_amount decimal(38,2), gross_amount decimal(38,2), line_count bigint"
-    if compact:
-        compact_keyed(spark, table, keys, (*keys, "net_amount", "gross_amount", "line_count"), ddl)
     documents = read_keyed(spark, table, keys, (*keys, "net_amount", "gross_amount", "line_count"), ddl)
     total = lambda c, kind: F.sum(c).cast(kind).alias(c)
     return documents.join(header, "document_no").groupBy("store_no", "posting_date").agg(
@@ -68,12 +64,9 @@ def live_revenue(
 
 
 def streamed_order_totals(
-    spark: SparkSession, source_dir: str, pattern: str | None = None, compact: bool = False
+    spark: SparkSession, source_dir: str, pattern: str | None = None
 ) -> DataFrame:
-    """Order totals kept current from streamed web order lines (a repeated row id counts once).
-
-    ``compact`` snapshots the totals table after the run, as in :func:`live_revenue`.
-    """
+    """Order totals kept current from streamed web order lines (a repeated row id counts once)."""
     table, checkpoint = _paths(spark, "web_order_totals", source_dir)
     keys = ("order_id", "order_date", "customer_id")
     lines = stream_table(spark, source_dir, "web_order_line", pattern).dropDuplicates(["row_id"])
@@ -87,8 +80,6 @@ def streamed_order_totals(
     )
     run_to_end(query)
     ddl = "order_id string, order_date timestamp_ntz, customer_id string, sales double"
-    if compact:
-        compact_keyed(spark, table, keys, (*keys, "sales"), ddl)
     return read_keyed(spark, table, keys, (*keys, "sales"), ddl)
 
 
