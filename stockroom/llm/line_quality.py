@@ -27,7 +27,8 @@ _SENTENCE_END = (
 )
 #: Characters that decorate; a dollar or percent sign at a number does not.
 _DECORATION = r"[#*&<>=~^_]|\$(?!\d)|(?<!\d)%|!(?=!)|(?<=!)!"
-_SEPARATOR = r"[|›»•·→]"
+#: A guillemet that closes a quotation is none.
+_SEPARATOR = r"[|›•·→]|»(?<!«[^»]{0,200}»)"
 #: Stock phrases of web pages in English, French, German and Spanish; a dot stands for an accented letter.
 _BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|enable javascript|accept cookies"
