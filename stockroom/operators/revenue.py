@@ -35,6 +35,8 @@ REPORT_COLUMNS = (
     "discount_amount",
 )
 MONEY = "decimal(38,2)"
+#: Tasks at least that the lines of one very frequent item are dealt to.
+DEALT = 8
 
 
 def store_periods(store: DataFrame, stores: ListParam, company: str) -> DataFrame:
@@ -70,6 +72,16 @@ def header_lines(header: DataFrame, line: DataFrame) -> DataFrame:
     return line.join(h, "document_no", "inner")
 
 
+def _dealt(line: DataFrame) -> DataFrame:
+    """Lines with a number that spreads those of one item."""
+    return line.withColumn("dealt", F.pmod(F.xxhash64("document_no", "line_no"), F.lit(DEALT)).cast("int"))
+
+
+def _for_all_dealt(cards: DataFrame) -> DataFrame:
+    """Each card once for every number that :func:`_dealt` gives."""
+    return cards.withColumn("card_dealt", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
+
+
 def store_sales_lines(
     header: DataFrame,
     line: DataFrame,
@@ -98,9 +110,9 @@ def store_sales_lines(
     s = sku.join(item.select("item_no"), "item_no", "left_semi").select(
         F.col("item_no").alias("variant_item_no"), F.col("variant_code").alias("variant"), "color", "size"
     )
-    return in_period.join(
-        s, (F.col("item_no") == F.col("variant_item_no")) & (F.col("variant_code") == F.col("variant")), "inner"
-    )
+    same_variant = (F.col("item_no") == F.col("variant_item_no")) & (F.col("variant_code") == F.col("variant"))
+    found = _dealt(in_period).join(_for_all_dealt(s), same_variant & (F.col("dealt") == F.col("card_dealt")), "inner")
+    return found.drop("dealt", "card_dealt")
 
 
 def _memo_lookups(memo: DataFrame, strict: bool):
@@ -297,12 +309,14 @@ def multi_posted_orders(header: DataFrame, invoice: DataFrame, memo: DataFrame)
 def orphan_sales_lines(header: DataFrame, line: DataFrame, item: DataFrame, sku: DataFrame) -> DataFrame:
     """Order lines that cannot be reported, with the first problem found."""
     h = header.select(F.col("document_no").alias("h_doc")).distinct()
-    i = item.select(F.col("item_no").alias("i_item")).distinct()
-    s = sku.select(F.col("item_no").alias("s_item"), F.col("variant_code").alias("s_variant")).distinct()
+    # Each item with its variants, so that lines meet both in a single join.
+    variants = sku.groupBy("item_no").agg(F.collect_set("variant_code").alias("variants"))
+    known = item.select("item_no").distinct().join(variants, "item_no", "left")
+    known = _for_all_dealt(known.withColumnRenamed("item_no", "i_item"))
     j = (
-        line.join(h, F.col("document_no") == F.col("h_doc"), "left")
-        .join(i, F.col("item_no") == F.col("i_item"), "left")
-        .join(s, (F.col("item_no") == F.col("s_item")) & (F.col("variant_code") == F.col("s_variant")), "left")
+        _dealt(line.join(h, F.col("document_no") == F.col("h_doc"), "left"))
+        .join(known, (F.col("item_no") == F.col("i_item")) & (F.col("dealt") == F.col("card_dealt")), "left")
+        .withColumn("s_item", F.when(F.array_contains("variants", F.col("variant_code")), F.col("i_item")))
     )
     reason = (
         F.when(F.col("h_doc").isNull(), "no_header")

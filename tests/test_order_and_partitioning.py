@@ -2,6 +2,7 @@
 
 import pytest
 
+from stockroom.operators.inventory import MEASURES
 from stockroom.plans import customers, inventory, revenue, stock
 
 
@@ -21,6 +22,12 @@ def test_item_history_order(spark, sf001):
     assert rows and months == sorted(months)
 
 
+def test_age_report_order(spark, sf001):
+    rows = inventory.age_report(spark, sf001).collect()
+    keys = [(r.month, r.item_age, r.first_receipt_date, r.item_no, MEASURES.index(r.measure_name)) for r in rows]
+    assert len({k[:2] for k in keys}) > 3 and keys == sorted(keys)
+
+
 def test_segment_summary_largest_first(spark, sf001):
     counts = [r.cust_count for r in customers.segment_summary(spark, sf001).collect()]
     assert counts and counts == sorted(counts, reverse=True)

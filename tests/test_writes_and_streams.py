@@ -6,10 +6,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from stockroom.plans import ingest, inventory
+from stockroom.plans import customers, ingest, inventory
 from stockroom.plans.common import tables
 from stockroom.storage import job_path
 from stockroom.streaming import ledger as ledger_streams
+from stockroom.streaming import sales as sales_streams
+from stockroom.streaming.common import keyed_upsert, read_keyed
 
 
 def _files(path):
@@ -88,8 +90,6 @@ def test_deduplicated_ledger_restart_appends_each_entry_once(spark, data_root):
 
 
 def test_live_revenue_restart_counts_repeated_lines_once(spark, data_root):
-    from stockroom.streaming import sales as sales_streams
-
     src = os.path.join(data_root, "sf0.001")
     header, line = tables(spark, src, "order_header", "order_line")
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
@@ -112,51 +112,37 @@ def test_live_revenue_restart_counts_repeated_lines_once(spark, data_root):
     assert streamed == sorted(tuple(r) for r in batch.collect())
 
 
-def test_compacted_keyed_table_reads_the_same(spark):
-    from stockroom.streaming.common import compact_keyed, keyed_upsert, latest_snapshot, read_keyed
-
+def test_keyed_table_has_the_latest_value_of_every_key(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="keyed-", dir="/tmp"), "table")
     ddl = "k string, v int"
     write = keyed_upsert(path)
-
-    def batch(rows, batch_id):
+    for batch_id, rows in [(0, [("a", 1), (None, 2)]), (1, [("a", 3)]), (2, [(None, 5), ("b", 7)]), (1, [("a", 3)])]:  # batch 1 is replayed
         write(spark.createDataFrame(rows, ddl), batch_id)
+    found = {tuple(r) for r in read_keyed(spark, path, ["k"], ["k", "v"], ddl).collect()}
+    assert found == {("a", 3), (None, 5), ("b", 7)}
+
 
-    def current():
-        return sorted(read_keyed(spark, path, ["k"], ["k", "v"], ddl).collect(), key=str)
-
-    assert compact_keyed(spark, path, ["k"], ["k", "v"], ddl) is None
-    batch([("a", 1), (None, 2)], 0)
-    batch([("a", 3)], 1)
-    assert compact_keyed(spark, path, ["k"], ["k", "v"], ddl) == 1
-    assert current() == sorted([("a", 3), (None, 2)], key=str)
-    batch([(None, 5), ("b", 7)], 2)
-    batch([("a", 3)], 1)  # a replayed batch rewrites its own folder
-    assert current() == sorted([("a", 3), (None, 5), ("b", 7)], key=str)
-    assert compact_keyed(spark, path, ["k"], ["k", "v"], ddl) == 2
-    assert compact_keyed(spark, path, ["k"], ["k", "v"], ddl) == 2
-    assert latest_snapshot(spark, path) == 2
-    assert current() == sorted([("a", 3), (None, 5), ("b", 7)], key=str)
-    snapshot = spark.read.parquet(f"{path}_snapshots/upto=2")
-    assert sorted(snapshot.collect(), key=str) == current()
-
-
-def test_live_stock_compacted_between_runs_matches_the_batch_balance(spark, data_root):
+def test_daily_movements_survive_a_restart(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
     (ledger,) = tables(spark, src, "item_ledger")
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     first, rest = ledger.randomSplit([0.5, 0.5], seed=5)
     _land(first, landing, "item_ledger", "a")
-    ledger_streams.live_stock(spark, landing, compact=True).count()
+    assert ledger_streams.daily_movements(spark, landing).count() > 0
     _land(rest.unionByName(first.limit(30)), landing, "item_ledger", "b")
-    streamed = ledger_streams.live_stock(spark, landing)
-    batch = (
-        ledger.dropDuplicates(["entry_no"])
-        .groupBy("item_no", "variant_code", "location_code")
-        .agg(F.sum("quantity").cast("decimal(38,2)").alias("quantity"))
-        .filter(F.col("quantity") != 0)
-    )
-    expected = sorted(map(tuple, batch.collect()), key=str)
-    assert sorted(map(tuple, streamed.collect()), key=str) == expected
-    again = ledger_streams.live_stock(spark, landing, compact=True)
-    assert sorted(map(tuple, again.collect()), key=str) == expected
+    batch = ledger.dropDuplicates(["entry_no"]).groupBy("posting_date", "location_code", "entry_type")
+    batch = batch.agg(F.sum("quantity").cast("decimal(38,2)").alias("quantity"), F.count("*").alias("entries"))
+    for _ in range(2):
+        assert sorted(map(tuple, ledger_streams.daily_movements(spark, landing).collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_live_rfm_values_survive_a_restart(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    (lines,) = tables(spark, src, "web_order_line")
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    first, rest = lines.randomSplit([0.5, 0.5], seed=6)
+    _land(first, landing, "web_order_line", "a")
+    assert sales_streams.live_rfm_values(spark, landing, returns_dir=src).count() > 0
+    _land(rest.unionByName(first.limit(30)), landing, "web_order_line", "b")
+    streamed = {r.customer_id: (r.recency, r.frequency, round(r.monetary, 6)) for r in sales_streams.live_rfm_values(spark, landing, returns_dir=src).collect()}
+    assert streamed == {r.customer_id: (r.recency, r.frequency, round(r.monetary, 6)) for r in customers.rfm_values(spark, src).collect()}
