@@ -1,4 +1,4 @@
-"""Items bought together.
+"""Items bought together, and what to recommend because of them.
 
 An item found in fewer baskets than a pair must share can't be in such a pair,
 so it leaves before pairs are formed. The items of a very large basket are dealt
@@ -10,39 +10,87 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stockroom.functions.text import starts_with_return
 
+#: Tasks at least that the purchases of one very popular product are dealt to.
+DEALT = 8
 
-def bought_together(lines: DataFrame, least_baskets: int = 3, block_items: int = 200) -> DataFrame:
-    """Pairs of items that share at least ``least_baskets`` sales documents.
 
-    A basket holds the different items of one document; returns are none.
-    ``lift`` is how many times more often the pair occurs than it would if its
-    items were bought independently of each other.
+def shared_baskets(entries: DataFrame, least_baskets: int, block_items: int = 200) -> DataFrame:
+    """Pairs of items (``item_a`` < ``item_b``) in at least ``least_baskets`` common baskets.
+
+    ``entries`` has the different pairs of ``basket`` and ``item``. Returns how many
+    ``baskets`` hold both items, and how many hold each (``baskets_a``, ``baskets_b``).
     """
-    entries = lines.where(~starts_with_return("document_no")).select("document_no", "item_no").distinct()
-    items = entries.groupBy("item_no").agg(F.count("*").alias("n"))
-    frequent = entries.join(items.where(F.col("n") >= least_baskets), "item_no", "left_semi")
-    sizes = frequent.groupBy("document_no").agg(F.ceil(F.count("*") / block_items).cast("int").alias("blocks"))
-    dealt = frequent.join(sizes.where("blocks > 1"), "document_no", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = F.pmod(F.xxhash64("item_no"), F.col("blocks")).cast("int")
+    items = entries.groupBy("item").agg(F.count("*").alias("n"))
+    frequent = entries.join(items.where(F.col("n") >= least_baskets), "item", "left_semi")
+    sizes = frequent.groupBy("basket").agg(F.ceil(F.count("*") / block_items).cast("int").alias("blocks"))
+    dealt = frequent.join(sizes.where("blocks > 1"), "basket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    met = dealt.select("document_no", F.struct("item_no", own.alias("block")).alias("item"), other)
+    met = dealt.select("basket", F.struct("item", own.alias("block")).alias("item"), other)
     low, high = F.least("item.block", "other"), F.greatest("item.block", "other")
-    groups = met.groupBy("document_no", low.alias("low"), high.alias("high")).agg(F.array_sort(F.collect_list("item")).alias("items"))
+    groups = met.groupBy("basket", low.alias("low"), high.alias("high")).agg(F.array_sort(F.collect_list("item")).alias("items"))
 
     def partners(a, i):
         rest = F.slice("items", i + 2, F.size("items"))
         # Two blocks form the pairs between them, one block those inside it.
         fitting = F.filter(rest, lambda b: (F.col("low") == F.col("high")) | (a["block"] != b["block"]))
-        return F.transform(fitting, lambda b: F.struct(a["item_no"].alias("item_a"), b["item_no"].alias("item_b")))
+        return F.transform(fitting, lambda b: F.struct(a["item"].alias("item_a"), b["item"].alias("item_b")))
 
     pairs = groups.select(F.explode(F.flatten(F.transform("items", partners))).alias("pair"))
     shared = pairs.groupBy("pair.item_a", "pair.item_b").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= least_baskets)
-    baskets = entries.select("document_no").distinct().agg(F.count("*").alias("all_baskets"))  # one row
-    with_counts = shared.join(items.select(F.col("item_no").alias("item_a"), F.col("n").alias("baskets_a")), "item_a")
-    with_counts = with_counts.join(items.select(F.col("item_no").alias("item_b"), F.col("n").alias("baskets_b")), "item_b")
+    with_a = shared.join(items.select(F.col("item").alias("item_a"), F.col("n").alias("baskets_a")), "item_a")
+    return with_a.join(items.select(F.col("item").alias("item_b"), F.col("n").alias("baskets_b")), "item_b")
+
+
+def bought_together(lines: DataFrame, least_baskets: int = 3, block_items: int = 200) -> DataFrame:
+    """Pairs of items that share at least ``least_baskets`` sales documents.
+
+    A basket holds the different items of one document; returns are none.
+    ``lift`` is how many times more often the pair occurs than it would if its
+    items were bought independently of each other.
+    """
+    sales = lines.where(~starts_with_return("document_no"))
+    entries = sales.select(F.col("document_no").alias("basket"), F.col("item_no").alias("item")).distinct()
+    baskets = entries.select("basket").distinct().agg(F.count("*").alias("all_baskets"))  # one row
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = F.col("baskets") * F.col("all_baskets") / expected
-    return with_counts.join(F.broadcast(baskets)).select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+    pairs = shared_baskets(entries, least_baskets, block_items).join(F.broadcast(baskets))
+    return pairs.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def recommend_products(
+    lines: DataFrame, returns: DataFrame, top: int = 10, least_customers: int = 3, block_items: int = 200
+) -> DataFrame:
+    """The ``top`` products each customer hasn't bought that go best with what they did buy.
+
+    Two products are related if at least ``least_customers`` customers bought both.
+    Their closeness is the squared number of those customers over the product of both
+    products' customers, in millionths rounded down. A product's score is the sum of
+    its closeness to all the customer bought; equal scores go by product id. Returned
+    orders and lines without a customer or product count for nothing.
+    """
+    listed = returns.select("order_id").where(F.col("order_id").isNotNull())
+    known = lines.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    bought = known.join(listed, "order_id", "left_anti").select("customer_id", "product_id").distinct()
+
+    entries = bought.select(F.col("customer_id").alias("basket"), F.col("product_id").alias("item"))
+    pairs = shared_baskets(entries, least_customers, block_items)
+    both, one, other = (F.col(c).cast("decimal(12,0)") for c in ("baskets", "baskets_a", "baskets_b"))
+    closeness = F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * both * both, one * other)
+    pairs = pairs.select("item_a", "item_b", closeness.alias("closeness"))
+    ways = F.array(*[F.struct(F.col(x).alias("product_id"), F.col(y).alias("related")) for x, y in (("item_a", "item_b"), ("item_b", "item_a"))])
+    related = pairs.select(F.explode(ways).alias("way"), "closeness").where("closeness > 0").select("way.*", "closeness")
+
+    # The buyers of a popular product are dealt to several tasks, each with a copy of its related products.
+    dealt = bought.withColumn("dealt", F.pmod(F.xxhash64("customer_id"), F.lit(DEALT)).cast("int"))
+    copies = related.withColumn("dealt", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
+    met = dealt.join(copies, ["product_id", "dealt"])
+    scores = met.groupBy("customer_id", F.col("related").alias("product_id")).agg(F.sum("closeness").alias("score"))
+    fresh = scores.join(bought, ["customer_id", "product_id"], "left_anti")
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("customer_id", "rank", "product_id", "score")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import customers as cu
+from stockroom.operators.baskets import recommend_products
 from stockroom.operators.clusters import cluster_customers
 from stockroom.operators.distributions import gaussian_density, histogram
 from stockroom.operators.profile import table_profile as profile
+from stockroom.operators.repurchase import repurchase_chances
 from stockroom.plans.common import read_stored, tables
 from stockroom.sources.tables import TABLES, require_columns
 from stockroom.storage import job_path
@@ -155,3 +157,14 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_clusters(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
     """Customers grouped by similar recency, frequency and monetary value."""
     return cluster_customers(rfm_values(spark, data_dir, as_of), k)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Products that each customer hasn't bought yet, but customers with the same purchases have."""
+    lines, returns = tables(spark, data_dir, "web_order_line", "web_return")
+    return recommend_products(lines, returns, top)
+
+
+def repurchase_forecast(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2017, 10, 1), months: int = 3) -> DataFrame:
+    """Chance that each customer orders again in the months from ``start``, and whether they did."""
+    return repurchase_chances(_valid(spark, data_dir), start, months)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import baskets, prices
+from stockroom.operators import alerts, baskets, prices
 from stockroom.operators import revenue as rv
 from stockroom.plans.common import tables
 
@@ -173,3 +173,9 @@ def bought_together(spark: SparkSession, data_dir: str, least_baskets: int = 3)
     """Pairs of items that customers buy together, with how much more often than chance."""
     (line,) = tables(spark, data_dir, "order_line")
     return baskets.bought_together(line, least_baskets)
+
+
+def store_sales_alerts(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
+    """Days on which a store's sales are missing or far from the same weekday's usual."""
+    header, line = tables(spark, data_dir, "order_header", "order_line")
+    return alerts.unusual_days(header, line, weeks)

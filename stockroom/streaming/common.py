@@ -26,15 +26,18 @@ def table_ddl(name: str) -> str:
     return ", ".join(f"`{c}` {t}" for c, t in TABLES[name].items())
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, pattern: str | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, source_dir: str, name: str, pattern: str | None = None, expected: bool = True
+) -> DataFrame:
     """Read table ``name`` in ``source_dir`` as a stream, with the table's schema.
 
     What matches the pattern may be single files or folders of part files. A file
     counts once, by its path: an export that is sent again needs a new name. Fails
-    if nothing matches, rather than ending with an empty result.
+    if nothing matches, rather than ending with an empty result, unless the table isn't
+    ``expected`` to have arrived yet.
     """
     source = f"{source_dir.rstrip('/')}/{pattern or f'{name}*.parquet'}"
-    if not spark.read.schema(table_ddl(name)).parquet(source).inputFiles():
+    if expected and not spark.read.schema(table_ddl(name)).parquet(source).inputFiles():
         raise FileNotFoundError(f"no input file for the stream: {source}")
     return spark.readStream.schema(table_ddl(name)).parquet(source)
 

@@ -1,4 +1,4 @@
-"""Sales streams: live store revenue from order lines, and web order totals for RFM."""
+"""Sales streams: live store revenue, documents that wait for their posting, and web order totals for RFM."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import customers as cu
-from stockroom.operators.revenue import signed
+from stockroom.operators.revenue import posted_flags, signed
 from stockroom.sources.tables import read_table
 from stockroom.storage import job_path
-from stockroom.streaming.common import keyed_upsert, read_keyed, run_to_end, stream_table
+from stockroom.streaming.common import BATCH, keyed_upsert, read_keyed, run_to_end, stream_table, table_ddl
 
 STATE_VERSION = "v1"
 
@@ -63,6 +63,42 @@ def live_revenue(
     )
 
 
+def live_unposted_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and return documents without an invoice or credit memo yet, with their lines and net amount.
+
+    Headers, lines, invoices and memos are four streams that may arrive in any order
+    and stop at any time. Each keeps its own table: lines as totals per document, the
+    others as they come. Which documents still wait is worked out when the list is read.
+    """
+    ddl = {name: table_ddl(name) for name in ("order_header", "posted_invoice", "posted_credit_memo")}
+    ddl["order_line"] = "document_no string, lines bigint, net_amount decimal(38,2)"
+    stored, queries = {}, []
+    for name, columns in ddl.items():
+        rows = stream_table(spark, source_dir, name, expected=False)
+        if name == "order_line":
+            net = F.sum(signed("amount")).cast("decimal(38,2)").alias("net_amount")
+            rows = rows.groupBy("document_no").agg(F.count("*").alias("lines"), net)
+        table, checkpoint = _paths(spark, f"unposted_{name}", source_dir)
+        # A table that nothing has reached yet is empty.
+        keyed_upsert(table)(spark.createDataFrame([], columns), -1)
+        writer = rows.writeStream.foreachBatch(keyed_upsert(table)).option("checkpointLocation", checkpoint)
+        queries.append(writer.outputMode("update").trigger(availableNow=True).start())
+        stored[name] = table
+    for query in queries:
+        run_to_end(query)
+
+    header, invoice, memo = (
+        spark.read.schema(f"{ddl[name]}, {BATCH} bigint").parquet(stored[name]).drop(BATCH)
+        for name in ("order_header", "posted_invoice", "posted_credit_memo")
+    )
+    waiting = posted_flags(header.dropDuplicates(["document_no"]), invoice, memo).where(~F.col("posted"))
+    totals = read_keyed(spark, stored["order_line"], ["document_no"], ["document_no", "lines", "net_amount"], ddl["order_line"])
+    return waiting.join(totals, "document_no", "left").select(
+        "document_no", "store_no", "posting_date", F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("net_amount", F.lit(0).cast("decimal(38,2)")).alias("net_amount"),
+    )
+
+
 def streamed_order_totals(
     spark: SparkSession, source_dir: str, pattern: str | None = None
 ) -> DataFrame:
