@@ -208,16 +208,29 @@ def test_jaccard_groups_equal_brute_force(spark, monkeypatch, n, percent, freque
     assert found == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
-def test_backoff_scores_equal_plain_counts(docs):
-    rows = by_id(backoff_scores.score_documents(docs))
+@pytest.mark.parametrize("order, block_bytes", [(1, 20_000_000), (2, 20_000_000), (2, 3000), (3, 3000)])
+def test_backoff_scores_equal_plain_counts(docs, monkeypatch, order, block_bytes):
+    monkeypatch.setattr(backoff_scores, "BLOCK_BYTES", block_bytes)  # 3000 bytes: some twenty blocks share their counts
+    rows = by_id(backoff_scores.score_documents(docs, order))
     words = [(t or "").encode().lower().split() for t in TEXTS]
-    one, two = Counter(x for w in words for x in w), Counter(x for w in words for x in zip(w, w[1:]))
+    grams = [Counter(tuple(w[j : j + n]) for n in range(1, order + 1) for j in range(len(w) - n + 1)) for w in words]
+    total, size = sum(grams, Counter()), sum(map(len, words))
     for i, w in enumerate(words):
-        own, pairs, score = Counter(w), Counter(zip(w, w[1:])), 0.0
-        for j, x in enumerate(w):
-            alone = max(one[x] - own[x], 0.5) / (one.total() - len(w))
-            seen = two[w[j - 1], x] - pairs[w[j - 1], x] if j else 0
-            score += math.log(seen / (one[w[j - 1]] - own[w[j - 1]]) if seen else alone * (0.4 if j else 1))
+        score = 0.0
+        for j in range(len(w)):
+            discount = 1.0
+            for n in range(min(order, j + 1), 0, -1):
+                gram = tuple(w[j - n + 1 : j + 1])
+                seen = total[gram] - grams[i][gram]
+                if n == 1:
+                    share = max(seen, 0.5) / (size - len(w))
+                elif seen:
+                    share = seen / (total[gram[:-1]] - grams[i][gram[:-1]])
+                else:
+                    discount *= 0.4
+                    continue
+                break
+            score += math.log(discount * share)
         assert rows[i].n_words == len(w) and math.isclose(rows[i].log_score, score, rel_tol=1e-9, abs_tol=1e-9)
 
 
