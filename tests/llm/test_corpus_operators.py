@@ -246,6 +246,22 @@ def test_search_equals_all_products(spark):
     assert {tuple(r) for r in pivot_search.search(frame, F.col("vec_id") % 10 == 0).collect()} == want
 
 
+def test_search_over_many_small_rings_of_clusters(spark, monkeypatch):
+    monkeypatch.setattr(pivot_search, "RING_BYTES", 80)  # ten vectors a ring
+    monkeypatch.setattr(pivot_search, "OPENED", 7)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(12, 4)) * 3
+    vectors = centres[rng.integers(0, 12, 600)] + rng.normal(size=(600, 4)) * 0.05
+    vectors[:200] = vectors[0]  # a third of all rows is the same
+    whole = np.floor(256 * vectors).astype(int)
+    want = set()
+    for q in range(0, 600, 20):
+        best = sorted((-int(whole[q] @ x), i) for i, x in enumerate(whole) if i != q)[:5]
+        want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
+    frame = spark.createDataFrame([*enumerate(vectors.tolist())], "vec_id bigint, embedding array<double>")
+    assert {tuple(r) for r in pivot_search.search(frame, F.col("vec_id") % 20 == 0).collect()} == want
+
+
 @pytest.mark.parametrize("size", [1e4, 1e6])
 def test_search_is_exact_for_large_components(spark, size):
     rng = np.random.default_rng(8)
