@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from stockroom.llm.common import stored
 
 
-def _with_least(pairs: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the least of ``a`` and all its ``b`` as ``least``."""
-    least = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return pairs.join(least, "a")
+def _least(pairs: DataFrame) -> DataFrame:
+    """The least of each ``a`` of ``pairs`` and all its ``b`` as ``least``."""
+    return pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,9 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     while True:
         both = links.union(links.select("b", "a"))
-        large = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        # A group's centre may hold most links. With the other side stored, Spark can split the join there.
+        large = both.join(stored(_least(both), "least-nodes"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = large.union(links.groupBy("a").agg(F.min("b").alias("b"))).where("a != b").distinct()
-        near = _with_least(large)
+        near = large.join(_least(large), "a")
         small = near.select(F.col("b").alias("a"), F.col("least").alias("b")).union(near.select("a", "least")).where("a != b").distinct()
         links = stored(small, "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

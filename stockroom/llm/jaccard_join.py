@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import hashed_words, slices, stored, whole_groups
@@ -81,28 +81,25 @@ def _mixed(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
     return ((a * _MIX) ^ (a >> np.uint64(31)) ^ np.uint64(b)) * _MIX
 
 
-def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which a set meets every different set that is at least ``percent`` similar.
-
-    First those of rare n-grams, then those of frequent ones, which any share of all sets may hold.
-    """
+def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+    """Keys under which a set meets every different set that is at least ``percent`` similar."""
     n = len(tokens)
     if n < percent / (100 - percent):
-        return tokens[:0], tokens[:0]  # even one n-gram more or less is too much
+        return tokens[:0]  # even one n-gram more or less is too much
     prefix = n - -(-percent * n // 100) + 1
     often = frequent[tokens % np.uint64(COUNTERS)]
     rare, common = tokens[~often][:prefix], tokens[often]
     left = prefix - len(rare)
     if not left:
-        return rare, tokens[:0]
-    keys = [tokens[:0]]
+        return rare
+    keys = [rare]
     if n <= PAIRED_SIZE:
         first, second = np.triu_indices(min(left + 1, len(common)), 1)
         keys.append(_mixed(common[first], common[second]))
     if n > PAIRED_SIZE * percent // 100:
         size_class = int(np.log(n) / np.log(100 / percent) * (1 - 1e-9))  # sets that link are less than a class apart
         keys += [_mixed(common[:left], size_class), _mixed(common[:left], size_class + 1)]
-    return rare, np.concatenate(keys)
+    return np.concatenate(keys)
 
 
 def parity_bitmap(tokens: np.ndarray) -> bytes:
@@ -157,20 +154,16 @@ def _links_batch(links: Iterable[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
 
 
-def _in_blocks(rows: DataFrame, key: str, blocks: str) -> DataFrame:
-    """``rows`` with the ``block`` of each, dealt by a hash of its document."""
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")).select(key, "doc_id", "block", blocks)
-
-
 def _shared(rows: DataFrame, key: str, weight: Column, most: int) -> DataFrame:
-    """``rows`` of keys that several documents have, in blocks that weigh about ``most``.
+    """``rows`` of keys that several documents have, dealt by a hash into blocks that weigh about ``most``.
 
     Keys are summed before the shuffle and their sizes stored, so that Spark can split the
     join at a key that holds a large share of all rows.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("held"), F.sum(weight).alias("weight")).where("held > 1")
     sizes = stored(sizes.select(key, F.expr(f"cast((weight - 1) div {most} + 1 as int)").alias("blocks")), "group-sizes")
-    return _in_blocks(rows.join(sizes, key), key, "blocks")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    return rows.join(sizes, key).select(key, "doc_id", block.alias("block"), "blocks")
 
 
 def _meeting(rows: DataFrame, key: str, block: str, blocks: str) -> DataFrame:
@@ -194,11 +187,8 @@ def likely_links(profiles: DataFrame, percent: int) -> DataFrame:
 
             yield _links_batch(links())
 
-    rare = profiles.select("doc_id", F.explode("rare_keys").alias("key"))
-    held = rare.withColumn("held", F.count("*").over(Window.partitionBy("key"))).where("held > 1")
-    held = held.withColumn("blocks", F.expr(f"cast((held - 1) div {LIST_BLOCK} + 1 as int)"))
-    frequent = profiles.select("doc_id", F.explode("frequent_keys").alias("key"))
-    blocks = _in_blocks(held, "key", "blocks").union(_shared(frequent, "key", F.lit(1), LIST_BLOCK))
+    keys = profiles.select("doc_id", F.explode("keys").alias("key"))
+    blocks = _shared(keys, "key", F.lit(1), LIST_BLOCK)
     rows = _meeting(blocks.join(profiles.select("doc_id", "n", "bits"), "doc_id"), "key", "block", "blocks")
     return rows.select("key", "i", "j", "doc_id", "n", "bits").mapInArrow(compare, "a bigint, b bigint")
 
@@ -248,17 +238,16 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     without words have an empty set and link with nothing. Other columns are ignored.
     """
     frequent = mark_frequent(docs, n)
-    schema = "doc_id bigint, n bigint, digest binary, rare_keys array<bigint>, frequent_keys array<bigint>, bits binary"
+    schema = "doc_id bigint, n bigint, digest binary, keys array<bigint>, bits binary"
     names = [x.split()[0] for x in schema.split(", ")]
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets = shingle_sets(part, n)
-            rare, common = zip(*[index_keys(s, frequent, percent) for s in sets])
             columns = [
                 pa.array([*map(len, sets)], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                *[pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64())) for keys in (rare, common)],
+                pa.array([index_keys(s, frequent, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 pa.array([*map(parity_bitmap, sets)], pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from stockroom.llm import backoff_scores, bpe_lexicon, jaccard_join, language, line_quality, packing, piece_counts, pivot_search, token_files, url_filter
+from stockroom.llm import backoff_scores, bpe_lexicon, components, jaccard_join, language, line_quality, packing, piece_counts, pivot_search, token_files, url_filter
 from stockroom.llm.common import scratch_path, tokenizer_json
 from stockroom.llm.word_encoding import TextEncoder
 
@@ -208,6 +208,15 @@ def test_jaccard_groups_equal_brute_force(spark, monkeypatch, n, percent, freque
     assert found == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_components_of_a_star_chains_and_loops(spark):
+    star = [(5, i) for i in range(100, 400)]
+    chain = [(i, i + 1) for i in range(1000, 1040)]
+    links = [*star, *chain, (1040, 399), (7, 7), (2000, 2001), (2001, 2000)]
+    found = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    want = {n: 5 for n in [5, *range(100, 400), *range(1000, 1041)]} | {2000: 2000, 2001: 2000}
+    assert {r.node: r.root for r in found.collect()} == want
+
+
 @pytest.mark.parametrize("order, block_bytes", [(1, 20_000_000), (2, 20_000_000), (2, 3000), (3, 3000)])
 def test_backoff_scores_equal_plain_counts(docs, monkeypatch, order, block_bytes):
     monkeypatch.setattr(backoff_scores, "BLOCK_BYTES", block_bytes)  # 3000 bytes: some twenty blocks share their counts
