@@ -1,9 +1,16 @@
 """Output order where a report promises one, and results that do not depend on partitioning."""
 
+import datetime as dt
+import re
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
+from stockroom.operators import revenue as rv
 from stockroom.operators.inventory import MEASURES
 from stockroom.plans import customers, inventory, revenue, stock
+from stockroom.sources.tables import TABLES
 
 
 def _key(r):
@@ -61,3 +68,34 @@ def test_no_single_partition_exchange_over_fact_or_customer_rows(spark, sf001):
                revenue.revenue_report(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan
+
+
+def _report(mode):
+    return lambda store, header, line, item, sku, invoice, memo: rv.revenue_report(
+        store, header, line, item, sku, invoice, memo, "x", "x", mode
+    )
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        pytest.param(_report("All"), id="revenue_report"),
+    ],
+)
+def test_sales_lines_are_not_sorted_to_join_them(spark, report):
+    value = {"string": "x", "date": dt.date(2024, 1, 1), "int": 1, "array<string>": ["x"]}
+    names = ("store_location", "order_header", "order_line", "item_card", "sku_card", "posted_invoice", "posted_credit_memo")
+    store, *others = [
+        spark.createDataFrame(
+            [tuple(value.get(t, Decimal(1)) for t in TABLES[n].values())], ", ".join(f"{c} {t}" for c, t in TABLES[n].items())
+        )
+        for n in names
+    ]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+        plan = report(F.broadcast(store), *others)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan
+    assert not re.search(r"SortMergeJoin \[(document_no|.*dealt)", plan)
