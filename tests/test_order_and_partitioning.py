@@ -80,6 +80,7 @@ def _report(mode):
     "report",
     [
         pytest.param(_report("All"), id="revenue_report"),
+        pytest.param(_report("Posted"), id="revenue_report_posted"),
     ],
 )
 def test_sales_lines_are_not_sorted_to_join_them(spark, report):
