@@ -81,6 +81,7 @@ def _report(mode):
     [
         pytest.param(_report("All"), id="revenue_report"),
         pytest.param(_report("Posted"), id="revenue_report_posted"),
+        pytest.param(_report("NonePosted"), id="revenue_report_unposted"),
     ],
 )
 def test_sales_lines_are_not_sorted_to_join_them(spark, report):
