@@ -83,6 +83,7 @@ def _report(mode):
         pytest.param(_report("Posted"), id="revenue_report_posted"),
         pytest.param(_report("NonePosted"), id="revenue_report_unposted"),
         pytest.param(lambda store, header, line, item, sku, *_: rv.store_sales_lines(header, line, store, item, sku), id="store_sales_lines"),
+        pytest.param(lambda store, header, line, item, sku, *_: rv.orphan_sales_lines(header, line, item, sku), id="orphan_sales_lines"),
     ],
 )
 def test_sales_lines_are_not_sorted_to_join_them(spark, report):
