@@ -3,7 +3,8 @@
 An item found in fewer baskets than a pair must share can't be in such a pair,
 so it leaves before pairs are formed. The items of a very large basket are dealt
 into blocks, and each pair of blocks is a group of its own: no task forms all
-pairs of a large basket, and no pair is lost.
+pairs of a large basket, and no pair is lost. Customers buy far more products than a
+sales document has items, so recommendations count pairs in arrays instead.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stockroom.functions.text import starts_with_return
+from stockroom.operators.related import LINKS, SCORES, best_scores, close_products
 
-#: Tasks at least that the purchases of one very popular product are dealt to.
+#: Parts of a group whose customers are numbered apart.
 DEALT = 8
 
 
@@ -63,7 +65,7 @@ def bought_together(lines: DataFrame, least_baskets: int = 3, block_items: int =
 
 
 def recommend_products(
-    lines: DataFrame, returns: DataFrame, top: int = 10, least_customers: int = 3, block_items: int = 200
+    lines: DataFrame, returns: DataFrame, top: int = 10, least_customers: int = 3, block_items: int = 5000, group_entries: int = 4_000_000
 ) -> DataFrame:
     """The ``top`` products each customer hasn't bought that go best with what they did buy.
 
@@ -72,25 +74,44 @@ def recommend_products(
     products' customers, in millionths rounded down. A product's score is the sum of
     its closeness to all the customer bought; equal scores go by product id. Returned
     orders and lines without a customer or product count for nothing.
+
+    Products are dealt into blocks of about ``block_items``, and customers into groups
+    with about ``group_entries`` purchases. Links are counted for each two blocks, scores
+    for each group and block, so that neither pairs of products nor all scores are rows.
     """
     listed = returns.select("order_id").where(F.col("order_id").isNotNull())
     known = lines.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
     bought = known.join(listed, "order_id", "left_anti").select("customer_id", "product_id").distinct()
 
-    entries = bought.select(F.col("customer_id").alias("basket"), F.col("product_id").alias("item"))
-    pairs = shared_baskets(entries, least_customers, block_items)
-    both, one, other = (F.col(c).cast("decimal(12,0)") for c in ("baskets", "baskets_a", "baskets_b"))
-    closeness = F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * both * both, one * other)
-    pairs = pairs.select("item_a", "item_b", closeness.alias("closeness"))
-    ways = F.array(*[F.struct(F.col(x).alias("product_id"), F.col(y).alias("related")) for x, y in (("item_a", "item_b"), ("item_b", "item_a"))])
-    related = pairs.select(F.explode(ways).alias("way"), "closeness").where("closeness > 0").select("way.*", "closeness")
-
-    # The buyers of a popular product are dealt to several tasks, each with a copy of its related products.
-    dealt = bought.withColumn("dealt", F.pmod(F.xxhash64("customer_id"), F.lit(DEALT)).cast("int"))
-    copies = related.withColumn("dealt", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
-    met = dealt.join(copies, ["product_id", "dealt"])
-    scores = met.groupBy("customer_id", F.col("related").alias("product_id")).agg(F.sum("closeness").alias("score"))
-    fresh = scores.join(bought, ["customer_id", "product_id"], "left_anti")
+    # A product with fewer customers than a link needs has no links.
+    frequent = bought.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= least_customers)
+    sizes = frequent.agg(F.ceil(F.count("*") / block_items).cast("int").alias("blocks"), F.ceil(F.sum("n") / group_entries).cast("int").alias("groups"))
+    sized = F.broadcast(sizes.where("blocks > 0"))  # one row
+    block = F.pmod(F.xxhash64("product_id"), "blocks").cast("int")
+    products = frequent.join(sized).select("product_id", block.alias("block"), "blocks")
+    products = products.withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("product_id")) - 1)
+    # Customers are numbered in several parts of a group at once.
+    part = F.pmod(F.xxhash64("customer_id"), F.col("groups") * DEALT).cast("int")
+    customers = bought.select("customer_id").distinct().join(sized).select("customer_id", part.alias("part"))
+    nth = F.row_number().over(Window.partitionBy("part").orderBy("customer_id")) - 1
+    customers = customers.select("customer_id", F.floor(F.col("part") / DEALT).cast("int").alias("group"), (nth * DEALT + F.col("part") % DEALT).alias("who"))
+
+    entries = bought.join(products, "product_id").join(customers, "customer_id")
+    tiles = entries.groupBy("group", "block", "blocks").agg(F.array_sort(F.collect_list(F.struct("who", "place"))).alias("entries"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    met = tiles.select("group", "block", F.col("entries.who").alias("who"), F.col("entries.place").alias("place"), every)
+    # Few bytes make much work here, so tasks are not merged by their size.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    two = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    links = two.repartition(tasks, "low", "high").groupBy("low", "high").applyInArrow(close_products(least_customers), LINKS)
+
+    groups = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
+    into = links.join(sized).select("source", "target", "links", groups).repartition(tasks, "group", "target")
+    bought_by = met.repartition(tasks, "group", "other").groupBy("group", "other")
+    scores = bought_by.cogroup(into.groupBy("group", "target")).applyInArrow(best_scores(top), SCORES)
+    highest = F.rank().over(Window.partitionBy("group", "who").orderBy(F.desc("score")))
+    close = scores.withColumn("rank", highest).where(F.col("rank") <= top).drop("rank")
+    named = close.join(products.select("block", "place", "product_id"), ["block", "place"]).join(customers, ["group", "who"])
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    ranked = named.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.select("customer_id", "rank", "product_id", "score")

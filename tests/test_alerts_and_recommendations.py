@@ -3,11 +3,14 @@
 import datetime as dt
 import glob
 import os
+import random
 import tempfile
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
+from stockroom.operators import related
 from stockroom.operators.alerts import unusual_days
 from stockroom.operators.baskets import recommend_products
 from stockroom.operators.repurchase import repurchase_chances
@@ -59,6 +62,37 @@ def test_recommendations_follow_shared_purchases(spark, block_items):
     assert recommend_products(purchases(spark, []), returns).collect() == []
 
 
+def expected_recommendations(bought):
+    buyers, had, found = {}, {}, []
+    for c, p in bought:
+        buyers.setdefault(p, set()).add(c)
+        had.setdefault(c, set()).add(p)
+    for c, own in had.items():
+        score = {}
+        for q in set(buyers) - own:
+            both = [(len(buyers[p] & buyers[q]), len(buyers[p]) * len(buyers[q])) for p in own]
+            score[q] = sum(1_000_000 * n * n // of for n, of in both if n >= 3)
+        best = sorted((-x, q) for q, x in score.items() if x)[:10]
+        found += [(c, rank, q, -x) for rank, (x, q) in enumerate(best, 1)]
+    return sorted(found)
+
+
+def test_recommendations_form_no_row_for_each_pair_of_products(spark):
+    pick = random.Random(5)
+    bought = {(f"c{pick.randrange(40)}", f"p{int(pick.paretovariate(0.7)) % 60}") for _ in range(900)}
+    found = recommend_products(purchases(spark, [(c, p, "o") for c, p in bought]), frame(spark, "web_return", []), block_items=9, group_entries=100)
+    assert sorted(map(tuple, found.collect())) == expected_recommendations(bought)
+    assert "explode(flatten" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_long_work_is_done_in_bounded_steps(monkeypatch):
+    monkeypatch.setattr(related, "CELLS", 4)
+    first, size = np.array([7, 0, 3, 5, 1]), np.array([2, 0, 6, 1, 3])
+    steps = [(some, list(at)) for some, _, at in related._runs(first, size)]
+    assert [x for _, at in steps for x in at] == [7, 8, 3, 4, 5, 6, 7, 8, 5, 1, 2, 3]
+    assert [(some.start, some.stop) for some, _ in steps] == [(0, 2), (2, 3), (3, 5)]
+
+
 def orders(spark, rows):
     return spark.createDataFrame([(str(i), dt.datetime.fromisoformat(day), c) for i, (c, day) in enumerate(rows)], "order_id string, order_date timestamp_ntz, customer_id string")
 
