@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators.ledger import LEDGER_COLUMNS
 from stockroom.plans.common import tables
-from stockroom.sources.ingest import merge_partitions, read_merged, split_valid, write_quarantine
+from stockroom.sources.ingest import drop_copies, merge_partitions, read_merged, split_valid, write_quarantine
 from stockroom.storage import job_path
 
 WEB_COLUMNS = ("row_id", "order_id", "order_date", "customer_id", "product_id", "quantity", "discount", "sales")
@@ -27,7 +27,7 @@ def ingest_ledger(spark: SparkSession, data_dir: str, target: str | None = None)
     """
     (raw,) = tables(spark, data_dir, "item_ledger")
     base = target or job_path(spark, "ledger_ingest", data_dir)
-    rows = raw.select(*LEDGER_COLUMNS).dropDuplicates()
+    rows = drop_copies(raw.select(*LEDGER_COLUMNS))
     clean, bad = split_valid(
         rows,
         [
@@ -93,7 +93,7 @@ def ingest_sales_documents(spark: SparkSession, data_dir: str, target: str | Non
     merge_partitions(spark, h_path, h_dated, ["document_no"], ["year", "month"])
     stored_h = read_merged(h_path, h_dated, ["document_no"]).select("document_no", "year", "month")
 
-    lines = line.select(*LINE_COLUMNS).dropDuplicates()
+    lines = drop_copies(line.select(*LINE_COLUMNS))
     placed = lines.join(stored_h, "document_no", "left")
     l_clean, l_bad = split_valid(placed, [("no_header", F.col("year").isNull())])
     write_quarantine(l_bad.select(*LINE_COLUMNS, "reason"), f"{base}/quarantine_lines", data_dir)

@@ -28,6 +28,15 @@ from stockroom.sources.writers import write_partitioned
 from stockroom.storage import ensure_checkpoint_dir, source_tag
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """One of each set of equal rows.
+
+    Rows are dealt out first: copies are few, so looking for them in each input
+    split would hold nearly the whole split in memory and shuffle as many rows.
+    """
+    return rows.repartition(*rows.columns).dropDuplicates()
+
+
 def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
     """Split rows into clean ones and quarantined ones with a ``reason`` column.
 

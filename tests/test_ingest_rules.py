@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stockroom.plans import ingest
+from stockroom.sources.ingest import drop_copies
 from tests.helpers import d, frame
 
 
@@ -76,3 +77,11 @@ def test_web_order_quarantine_reasons(spark):
     assert [(r.row_id, r.order_year) for r in clean] == [(1, 2017)]
     reasons = {r.row_id: r.reason for r in spark.read.parquet(f"{target}/quarantine").collect()}
     assert reasons == {2: "missing_customer,missing_sales,non_positive_quantity", 3: "missing_customer,missing_sales"}
+
+
+def test_copies_are_looked_for_after_rows_are_dealt_out(spark):
+    rows = frame(spark, "item_ledger", [{"entry_no": 1}, {"entry_no": 1}, {"entry_no": None}, {"entry_no": 2}])
+    once = drop_copies(rows)
+    assert sorted(str(r.entry_no) for r in once.collect()) == ["1", "2", "None"]
+    plan = once._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
